@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.columns import category_key, month_start, state_key
 from shelflife.operators import estimators as est
+from shelflife.operators import quality as qa
 from shelflife.operators import risk
 from shelflife.operators import spells as sp
+from shelflife.operators import status as st
 from shelflife.operators import summaries as sm
 from shelflife.plans import reports as rp
 from shelflife.session import run_dir
 from shelflife.sources import tables as tb
 from shelflife.sources.export import read_report, write_report
+from shelflife.sources.ingest import ingest, store_panel
 
 
 def _raw(spark: SparkSession, source_dir: str) -> tb.RawTables:
@@ -319,3 +322,73 @@ def csv_result_export(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'csv_result_export')}/report"
     write_report(report, path)
     return read_report(spark, path, report.schema)
+
+
+# ---------------------------------------------------------------- status snapshot and feed
+
+def _typed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tb.screen_status_updates(tb.read_raw(spark, source_dir, tb.STATUS_UPDATES))
+
+
+def status_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the status feed into the snapshot's current-status table.
+
+    The current-status table is stored as versions: version 0 is the
+    snapshot reduced to one row per return, version 1 the table after the
+    upsert. Rejected feed messages are quarantined. Applying the same feed to
+    version 1 gives version 1 again.
+    """
+    out = run_dir(spark, "status_snapshot_merge")
+    raw_feed = tb.read_raw(spark, source_dir, tb.STATUS_UPDATES)
+    tb.rejected_status_updates(raw_feed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    snapshot = st.pick_current(st.snapshot_candidates(typed_statuses(spark, source_dir)))
+    snapshot.write.mode("overwrite").parquet(f"{out}/current/version=0")
+    current = spark.read.parquet(f"{out}/current/version=0")
+    st.upsert_status(current, tb.screen_status_updates(raw_feed)).write.mode("overwrite").parquet(
+        f"{out}/current/version=1")
+    return spark.read.parquet(f"{out}/current/version=1").select(*st.CURRENT_COLUMNS)
+
+
+def status_as_of_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return st.status_as_of(typed_statuses(spark, source_dir), _typed_feed(spark, source_dir)).select(
+        *st.CURRENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- data quality
+
+def repeat_return_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.repeat_return_products(typed_returns(spark, source_dir), typed_products(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.orphan_references(
+        typed_returns(spark, source_dir), typed_statuses(spark, source_dir), typed_products(spark, source_dir),
+        tb.read_raw(spark, source_dir, tb.STATUS_UPDATES))
+
+
+def status_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.status_conflicts(typed_statuses(spark, source_dir))
+
+
+def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return qa.data_quality_summary(raw.products, raw.returns, raw.statuses)
+
+
+def calendar_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.calendar_check(tb.read_raw(spark, source_dir, tb.CALENDAR))
+
+
+def subject_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return qa.subject_exclusions(raw.products, raw.returns, raw.statuses, raw.calendar)
+
+
+# ---------------------------------------------------------------- stored tables
+
+def ingest_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest(spark, source_dir, f"{run_dir(spark, 'ingest_source_tables')}")
+
+
+def unified_return_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_panel(spark, source_dir, f"{run_dir(spark, 'unified_return_dataset')}")
