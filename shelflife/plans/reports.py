@@ -56,6 +56,18 @@ def subject_table(raw: RawTables, as_of: dt.date | str = AS_OF) -> DataFrame:
     return subject_ages(spells, raw.calendar)
 
 
+def subjects_from_typed(products: DataFrame, returns: DataFrame, statuses: DataFrame,
+                        calendar: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Subjects from tables already typed (dates as dates), e.g. built from another system.
+
+    ``products``: product_id, category, sub_category. ``returns``: return_id,
+    return_date, product_id, state. ``statuses``: return_id, status (``Open``
+    or ``Closed``), completion_date, updated_at. ``calendar``: cal_day,
+    is_holiday, is_weekend.
+    """
+    return subject_ages(prepare_spells(products, returns, statuses, as_of), calendar)
+
+
 def km_curve(risk: DataFrame, by: Sequence[str] = (), z: float = est.Z95, method: str = est.COMPAT,
              age: str = "aging_days") -> DataFrame:
     """All Kaplan-Meier and Nelson-Aalen columns over a daily risk table."""
