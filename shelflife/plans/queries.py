@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.columns import category_key, month_start, state_key
+from shelflife.operators import comparison as cmp
 from shelflife.operators import estimators as est
 from shelflife.operators import quality as qa
 from shelflife.operators import risk
@@ -287,6 +288,20 @@ def restricted_mean_shelf_time(spark: SparkSession, source_dir: str) -> DataFram
     return sm.restricted_mean(km_report_by_category(spark, source_dir), ["category_key"], 120)
 
 
+def _category_outcomes(spark: SparkSession, source_dir: str, keep_null_key: bool) -> DataFrame:
+    """Subjects that are sold (event) or on the shelf (censored), with their category key."""
+    subjects = (_subjects(spark, source_dir)
+                .filter(F.col("status").isin(sp.SOLD, sp.INSHELF))
+                .select(category_key("category").alias("category_key"), "last_age",
+                        (F.col("status") == sp.SOLD).alias("is_event")))
+    return subjects if keep_null_key else subjects.filter(F.col("category_key").isNotNull())
+
+
+def log_rank_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-rank test of equal time-to-sale curves across categories (null is a group)."""
+    return cmp.log_rank_test(_category_outcomes(spark, source_dir, keep_null_key=True), "category_key")
+
+
 # ---------------------------------------------------------------- descriptive counts
 
 def returns_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
