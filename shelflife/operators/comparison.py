@@ -71,14 +71,17 @@ def _group_order(col: str) -> list:
     return [F.col(col).asc_nulls_last()]
 
 
-def log_rank_terms(subjects: DataFrame, group: str, age: str = "last_age",
-                   event: str = "is_event") -> tuple[DataFrame, DataFrame]:
-    """Observed-minus-expected per group and the covariance entries per group pair.
+def group_risk_sets(subjects: DataFrame, group: str, age: str = "last_age",
+                    event: str = "is_event") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-group risk sets on a shared age axis.
 
     ``subjects`` has one row per subject with ``group``, the exit ``age`` and a
-    boolean ``event``. Returns ``(oe, cov)``: ``oe`` has (g, rank, o_minus_e)
-    with ``rank`` the 1-based position of g in ascending order, nulls last;
-    ``cov`` has (g_rank, h_rank, v).
+    boolean ``event``. Returns ``(spans, at_risk, totals)``: ``spans`` has
+    (g, rank, lo, hi, first) with ``rank`` the 1-based position of g in
+    ascending order, nulls last; ``at_risk`` has (rank, t, m, d, n): exits,
+    events and the number still at risk (age >= t) of each group at each age
+    from the youngest exit overall to the group's oldest; ``totals`` has
+    (t, n_all, d_all) at every age with at least one event.
     """
     exits = (subjects
              .groupBy(F.col(group).alias("g"), F.col(age).alias("t"))
@@ -100,6 +103,17 @@ def log_rank_terms(subjects: DataFrame, group: str, age: str = "last_age",
     totals = (at_risk.groupBy("t")
               .agg(F.sum("n").alias("n_all"), F.sum("d").alias("d_all"))
               .filter(F.col("d_all") > 0))
+    return spans, at_risk, totals
+
+
+def log_rank_terms(subjects: DataFrame, group: str, age: str = "last_age",
+                   event: str = "is_event") -> tuple[DataFrame, DataFrame]:
+    """Observed-minus-expected per group and the covariance entries per group pair.
+
+    Returns ``(oe, cov)``: ``oe`` has (g, rank, o_minus_e); ``cov`` has
+    (g_rank, h_rank, v), ranks as in ``group_risk_sets``.
+    """
+    spans, at_risk, totals = group_risk_sets(subjects, group, age, event)
     terms = at_risk.join(totals, "t")
     oe = (spans.select("g", "rank")
           .join(terms.groupBy("rank").agg(

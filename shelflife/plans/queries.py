@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.columns import category_key, month_start, state_key
 from shelflife.operators import comparison as cmp
 from shelflife.operators import estimators as est
+from shelflife.operators import models
 from shelflife.operators import quality as qa
 from shelflife.operators import risk
 from shelflife.operators import spells as sp
@@ -302,6 +303,16 @@ def log_rank_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return cmp.log_rank_test(_category_outcomes(spark, source_dir, keep_null_key=True), "category_key")
 
 
+def cox_hazard_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cox model of the sale rate per category against the first category (null keys left out)."""
+    return models.cox_hazard_ratios(_category_outcomes(spark, source_dir, keep_null_key=False), "category_key")
+
+
+def weibull_aft_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weibull AFT fit of days to sale (last age + 1) with category effects (null keys left out)."""
+    return models.weibull_aft(_category_outcomes(spark, source_dir, keep_null_key=False), "category_key")
+
+
 # ---------------------------------------------------------------- descriptive counts
 
 def returns_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
