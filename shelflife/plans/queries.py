@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.columns import category_key, month_start, state_key
+from shelflife.operators import bootstrap as boot
 from shelflife.operators import comparison as cmp
 from shelflife.operators import estimators as est
 from shelflife.operators import models
@@ -313,6 +314,11 @@ def weibull_aft_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.weibull_aft(_category_outcomes(spark, source_dir, keep_null_key=False), "category_key")
 
 
+def bootstrap_survival_ci(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bootstrap bands of survival at 30, 60, 90 and 120 days per category (null is a group)."""
+    return boot.survival_bands(_category_outcomes(spark, source_dir, keep_null_key=True), "category_key")
+
+
 # ---------------------------------------------------------------- descriptive counts
 
 def returns_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
