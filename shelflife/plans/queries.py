@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.columns import category_key, month_start, state_key
 from shelflife.operators import bootstrap as boot
+from shelflife.operators import classifier
 from shelflife.operators import comparison as cmp
 from shelflife.operators import estimators as est
 from shelflife.operators import models
@@ -319,6 +320,11 @@ def bootstrap_survival_ci(spark: SparkSession, source_dir: str) -> DataFrame:
     return boot.survival_bands(_category_outcomes(spark, source_dir, keep_null_key=True), "category_key")
 
 
+def sale_within_30_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the 30-day sale model on 80% of the labelled items; metrics on both parts."""
+    return classifier.sale_within_days_report(_subjects(spark, source_dir), days=30)
+
+
 # ---------------------------------------------------------------- descriptive counts
 
 def returns_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
