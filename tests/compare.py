@@ -25,7 +25,7 @@ def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, (list, np.ndarray)):
         return str([_cell(x) for x in v])
@@ -47,15 +47,29 @@ def _cell(v):
     return str(v)
 
 
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = pd.DataFrame(index=df.index)
-    for c in df.columns:
-        col = df[c]
-        if str(col.dtype).startswith("float"):
-            out[c] = col.astype(float)
+def _integral(col: pd.Series) -> bool:
+    kind = str(col.dtype)
+    if kind.lower().startswith(("int", "uint")):
+        return True
+    if kind.startswith("float"):
+        values = col.dropna().to_numpy(float)
+        return bool(np.all(np.isfinite(values) & (values == np.round(values))))
+    return False
+
+
+def _normalise_pair(got: pd.DataFrame, want: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Both sides of each column as floats, or both as text cells when either side
+    holds text or both hold whole numbers (nullable integers arrive as floats
+    from one engine and as integers from the other)."""
+    a_out, b_out = pd.DataFrame(index=got.index), pd.DataFrame(index=want.index)
+    for c in got.columns:
+        a, b = got[c], want[c]
+        numeric = all(str(x.dtype).lower().startswith(("float", "int", "uint")) for x in (a, b))
+        if numeric and not (_integral(a) and _integral(b)):
+            a_out[c], b_out[c] = a.astype(float), b.astype(float)
         else:
-            out[c] = col.astype(object).map(_cell)
-    return out
+            a_out[c], b_out[c] = a.astype(object).map(_cell), b.astype(object).map(_cell)
+    return a_out, b_out
 
 
 def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rtol: float = 1e-9) -> int:
@@ -64,7 +78,7 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rtol: f
     want = con.sql(sql).df()
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want), (len(got), len(want))
-    got, want = _normalise(got), _normalise(want)
+    got, want = _normalise_pair(got, want)
     keys = [c for c in got.columns if got[c].dtype == object]
     if keys:
         got = got.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
