@@ -445,3 +445,96 @@ INITIAL_AND_EXIT_TOTALS_SQL = "WITH" + PANEL_CTES + """
 SELECT count(*) AS n_subjects, count(*) FILTER (WHERE status = 'sold') AS n_sold,
        count(*) FILTER (WHERE status = 'inshelf') AS n_inshelf
 FROM durations"""
+
+
+# ---------------------------------------------------------------- status snapshot and feed
+
+_STATUS_CTES = TYPED_CTES + f""",
+typed_feed AS (
+  SELECT DISTINCT return_id, status, {_PARSE.format(c='completion_date')} AS completion_date, updated_at, update_id
+  FROM status_updates
+  WHERE NOT {_INVALID.format(c='completion_date')}
+),
+candidates AS (
+  SELECT return_id, status, completion_date, updated_at, NULL::BIGINT AS update_id,
+         'snapshot' AS source, 0 AS source_rank
+  FROM typed_statuses
+  UNION ALL
+  SELECT return_id, status, completion_date, updated_at, update_id, 'feed' AS source, 1 AS source_rank
+  FROM typed_feed
+)"""
+
+
+def _current_status(where: str = "TRUE") -> str:
+    return "WITH" + _STATUS_CTES + f""",
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY return_id
+    ORDER BY updated_at DESC, source_rank DESC, update_id DESC NULLS LAST, status DESC NULLS LAST,
+             completion_date DESC NULLS LAST) AS pick
+  FROM candidates WHERE {where}
+)
+SELECT return_id, status, completion_date, updated_at, source FROM ranked WHERE pick = 1"""
+
+
+STATUS_SNAPSHOT_MERGE_SQL = _current_status()
+STATUS_AS_OF_TIME_SQL = _current_status("updated_at <= TIMESTAMPTZ '2024-11-30 23:59:59.999999+00'")
+
+
+# ---------------------------------------------------------------- data quality
+
+REPEAT_RETURN_PRODUCTS_SQL = "WITH" + TYPED_CTES + """
+SELECT product_id, count(DISTINCT return_id) AS n_returns, min(return_date) AS first_return_date,
+       max(return_date) AS last_return_date,
+       product_id IN (SELECT product_id FROM typed_products WHERE product_id IS NOT NULL) AS known_product
+FROM typed_returns
+WHERE product_id IS NOT NULL
+GROUP BY product_id
+HAVING count(DISTINCT return_id) >= 2"""
+
+STATUS_CONFLICTS_SQL = "WITH" + TYPED_CTES + """
+SELECT return_id, count(*) AS n_versions,
+       coalesce(array_agg(DISTINCT status ORDER BY status) FILTER (WHERE status IS NOT NULL), []) AS statuses
+FROM (SELECT DISTINCT * FROM typed_statuses)
+GROUP BY return_id
+HAVING count(*) >= 2"""
+
+
+# ---------------------------------------------------------------- streams (final results)
+
+STATUS_FEED_STREAM_UPSERT_SQL = f"""WITH
+feed AS (
+  SELECT DISTINCT update_id, return_id, status, {_PARSE.format(c='completion_date')} AS completion_date, updated_at
+  FROM status_updates
+  WHERE NOT {_INVALID.format(c='completion_date')}
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY updated_at DESC, update_id DESC) AS pick FROM feed
+)
+SELECT return_id, update_id, status, completion_date, updated_at FROM ranked WHERE pick = 1"""
+
+DAILY_SALES_FROM_FEED_STREAM_SQL = f"""
+SELECT {_PARSE.format(c='completion_date')} AS sale_day, count(DISTINCT update_id) AS n_sale_messages,
+       count(DISTINCT return_id) AS n_returns
+FROM status_updates
+WHERE status = 'Closed' AND {_PARSE.format(c='completion_date')} IS NOT NULL
+GROUP BY 1"""
+
+RETURNS_ARRIVAL_STREAM_COUNTS_SQL = "WITH" + TYPED_CTES + """,
+arrivals AS (
+  SELECT date_trunc('hour', ingested_at) AS arrival_hour, count(*) AS n_rows FROM product_returns GROUP BY 1
+),
+first_seen AS (
+  SELECT date_trunc('hour', min(ingested_at)) AS arrival_hour FROM typed_returns GROUP BY return_id
+),
+new_returns AS (SELECT arrival_hour, count(*) AS n_new_returns FROM first_seen GROUP BY 1),
+late AS (
+  SELECT date_trunc('hour', ingested_at) AS arrival_hour, count(*) AS n_late
+  FROM typed_returns
+  WHERE return_date < (ingested_at AT TIME ZONE 'UTC')::DATE - INTERVAL 7 DAY
+  GROUP BY 1
+)
+SELECT a.arrival_hour, a.n_rows, coalesce(n.n_new_returns, 0) AS n_new_returns, coalesce(l.n_late, 0) AS n_late
+FROM arrivals a
+LEFT JOIN new_returns n ON a.arrival_hour = n.arrival_hour
+LEFT JOIN late l ON a.arrival_hour = l.arrival_hour"""
