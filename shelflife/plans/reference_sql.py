@@ -538,3 +538,31 @@ SELECT a.arrival_hour, a.n_rows, coalesce(n.n_new_returns, 0) AS n_new_returns,
 FROM arrivals a
 LEFT JOIN new_returns n ON a.arrival_hour = n.arrival_hour
 LEFT JOIN late l ON a.arrival_hour = l.arrival_hour"""
+
+
+# ---------------------------------------------------------------- reference and calendar checks
+
+ORPHAN_REFERENCES_SQL = "WITH" + TYPED_CTES + """
+SELECT 'return_unknown_product' AS check_name, count(*) AS n_rows FROM typed_returns r
+WHERE r.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM typed_products p WHERE p.product_id = r.product_id)
+UNION ALL
+SELECT 'return_null_product', count(*) FROM typed_returns WHERE product_id IS NULL
+UNION ALL
+SELECT 'return_without_status', count(*) FROM typed_returns r
+WHERE NOT EXISTS (SELECT 1 FROM typed_statuses s WHERE s.return_id = r.return_id)
+UNION ALL
+SELECT 'status_unknown_return', count(*) FROM typed_statuses s
+WHERE NOT EXISTS (SELECT 1 FROM typed_returns r WHERE r.return_id = s.return_id)
+UNION ALL
+SELECT 'update_unknown_return', count(DISTINCT update_id) FROM status_updates u
+WHERE NOT EXISTS (SELECT 1 FROM typed_returns r WHERE r.return_id = u.return_id)"""
+
+CALENDAR_CHECK_SQL = """
+SELECT min(cal_day) AS first_day, max(cal_day) AS last_day, count(*) AS n_days,
+       coalesce(datediff('day', min(cal_day), max(cal_day)) + 1, 0) - count(DISTINCT cal_day) AS n_missing_days,
+       count(*) - count(DISTINCT cal_day) AS n_repeated_days,
+       count(*) FILTER (WHERE is_holiday = 1) AS n_holidays,
+       count(*) FILTER (WHERE is_weekend = 1) AS n_weekend_days,
+       count(*) FILTER (WHERE is_holiday = 1 AND is_weekend = 1) AS n_both,
+       count(*) FILTER (WHERE is_holiday = 0 AND is_weekend = 0) AS n_working_days
+FROM calendar_days"""
