@@ -566,3 +566,53 @@ SELECT min(cal_day) AS first_day, max(cal_day) AS last_day, count(*) AS n_days,
        count(*) FILTER (WHERE is_holiday = 1 AND is_weekend = 1) AS n_both,
        count(*) FILTER (WHERE is_holiday = 0 AND is_weekend = 0) AS n_working_days
 FROM calendar_days"""
+
+
+# ---------------------------------------------------------------- dirty-row counts
+
+DATA_QUALITY_SUMMARY_SQL = f"""WITH
+kept_r AS (
+  SELECT return_id, {_PARSE.format(c='return_date')} AS return_date, product_id, state, abbreviation, ingested_at
+  FROM product_returns WHERE return_id IS NOT NULL AND NOT {_INVALID.format(c='return_date')}
+),
+kept_s AS (
+  SELECT return_id, status, {_PARSE.format(c='completion_date')} AS completion_date, updated_at
+  FROM return_statuses WHERE return_id IS NOT NULL AND NOT {_INVALID.format(c='completion_date')}
+),
+starts AS (SELECT return_id, min(return_date) AS start_date FROM kept_r GROUP BY return_id)
+SELECT 'product_returns' AS table_name, 'rejected' AS issue, count(*) AS n_rows
+FROM product_returns WHERE return_id IS NULL OR {_INVALID.format(c='return_date')}
+UNION ALL
+SELECT 'product_returns', 'exact_repeat',
+       (SELECT count(*) FROM kept_r) - (SELECT count(*) FROM (SELECT DISTINCT * FROM kept_r))
+UNION ALL
+SELECT 'product_returns', 'null_product', count(*) FROM kept_r WHERE product_id IS NULL
+UNION ALL
+SELECT 'product_returns', 'late_arrival', count(*) FROM kept_r
+WHERE datediff('day', return_date, (ingested_at AT TIME ZONE 'UTC')::DATE) > 7
+UNION ALL
+SELECT 'return_statuses', 'rejected', count(*)
+FROM return_statuses WHERE return_id IS NULL OR {_INVALID.format(c='completion_date')}
+UNION ALL
+SELECT 'return_statuses', 'exact_repeat',
+       (SELECT count(*) FROM kept_s) - (SELECT count(*) FROM (SELECT DISTINCT * FROM kept_s))
+UNION ALL
+SELECT 'return_statuses', 'status_not_open_closed', count(*) FROM kept_s
+WHERE status IS NULL OR status NOT IN ('Open', 'Closed')
+UNION ALL
+SELECT 'return_statuses', 'closed_without_date', count(*) FROM kept_s
+WHERE status = 'Closed' AND completion_date IS NULL
+UNION ALL
+SELECT 'return_statuses', 'open_with_date', count(*) FROM kept_s
+WHERE status = 'Open' AND completion_date IS NOT NULL
+UNION ALL
+SELECT 'return_statuses', 'ends_before_start', count(*) FROM kept_s s JOIN starts t USING (return_id)
+WHERE s.completion_date < t.start_date
+UNION ALL
+SELECT 'products', 'exact_repeat',
+       (SELECT count(*) FROM products) - (SELECT count(*) FROM (SELECT DISTINCT * FROM products))
+UNION ALL
+SELECT 'products', 'conflicting_versions', count(*) FROM (
+  SELECT product_id FROM (SELECT DISTINCT * FROM products) GROUP BY product_id HAVING count(*) >= 2)
+UNION ALL
+SELECT 'products', 'null_category', count(*) FROM products WHERE category IS NULL"""
