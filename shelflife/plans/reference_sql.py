@@ -616,3 +616,32 @@ SELECT 'products', 'conflicting_versions', count(*) FROM (
   SELECT product_id FROM (SELECT DISTINCT * FROM products) GROUP BY product_id HAVING count(*) >= 2)
 UNION ALL
 SELECT 'products', 'null_category', count(*) FROM products WHERE category IS NULL"""
+
+
+# ---------------------------------------------------------------- ingest counts
+
+INGEST_SOURCE_TABLES_SQL = f"""WITH
+kept_r AS (
+  SELECT return_id, {_PARSE.format(c='return_date')} AS return_date, product_id, state, abbreviation, ingested_at
+  FROM product_returns WHERE return_id IS NOT NULL AND NOT {_INVALID.format(c='return_date')}
+),
+kept_s AS (
+  SELECT return_id, status, {_PARSE.format(c='completion_date')} AS completion_date, updated_at
+  FROM return_statuses WHERE return_id IS NOT NULL AND NOT {_INVALID.format(c='completion_date')}
+),
+counts AS (
+  SELECT 'products' AS table_name, (SELECT count(*) FROM products) AS rows_read, 0 AS rows_rejected,
+         (SELECT count(*) FROM products) - (SELECT count(*) FROM (SELECT DISTINCT * FROM products)) AS rows_repeated
+  UNION ALL
+  SELECT 'product_returns', (SELECT count(*) FROM product_returns),
+         (SELECT count(*) FROM product_returns) - (SELECT count(*) FROM kept_r),
+         (SELECT count(*) FROM kept_r) - (SELECT count(*) FROM (SELECT DISTINCT * FROM kept_r))
+  UNION ALL
+  SELECT 'return_statuses', (SELECT count(*) FROM return_statuses),
+         (SELECT count(*) FROM return_statuses) - (SELECT count(*) FROM kept_s),
+         (SELECT count(*) FROM kept_s) - (SELECT count(*) FROM (SELECT DISTINCT * FROM kept_s))
+  UNION ALL
+  SELECT 'calendar_days', (SELECT count(*) FROM calendar_days), 0, 0
+)
+SELECT table_name, rows_read, rows_rejected, rows_repeated, rows_read - rows_rejected - rows_repeated AS rows_written
+FROM counts"""
