@@ -95,8 +95,7 @@ def cox_hazard_ratios(subjects: DataFrame, group: str, age: str = "last_age",
     n_groups = spans.agg(F.count(F.lit(1)).alias("groups"))
     cells = (at_risk.join(totals.select("t"), "t")
              .filter(F.col("n") > 0)
-             .select("rank", "t", "n", "d")
-             .crossJoin(n_groups))
+             .select("rank", "t", "n", "d", n_groups.scalar().alias("groups")))
     # One anchor row per run, so the fit task exists even without any event.
     anchor = n_groups.select(F.lit(None).cast("int").alias("rank"), F.lit(None).cast("int").alias("t"),
                              F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("d"),

@@ -114,17 +114,17 @@ def data_quality_summary(raw_products: DataFrame, raw_returns: DataFrame, raw_st
     s_distinct = typed_s.agg(F.count(F.lit(1)).alias("n"))
     parts = [
         _one(r_rej, tb.RETURNS, "rejected", F.col("n")),
-        _one(r_stats.crossJoin(r_distinct), tb.RETURNS, "exact_repeat", F.col("kept") - F.col("n")),
+        _one(r_stats, tb.RETURNS, "exact_repeat", F.col("kept") - r_distinct.scalar()),
         _one(r_stats, tb.RETURNS, "null_product", F.col("null_product")),
         _one(r_stats, tb.RETURNS, "late_arrival", F.col("late")),
         _one(s_rej, tb.STATUSES, "rejected", F.col("n")),
-        _one(s_stats.crossJoin(s_distinct), tb.STATUSES, "exact_repeat", F.col("kept") - F.col("n")),
+        _one(s_stats, tb.STATUSES, "exact_repeat", F.col("kept") - s_distinct.scalar()),
         _one(s_stats, tb.STATUSES, "status_not_open_closed", F.col("odd_status")),
         _one(s_stats, tb.STATUSES, "closed_without_date", F.col("closed_no_date")),
         _one(s_stats, tb.STATUSES, "open_with_date", F.col("open_dated")),
         _count(before, tb.STATUSES, "ends_before_start"),
-        _one(p_rows.crossJoin(p_distinct.agg(F.count(F.lit(1)).alias("n"))), tb.PRODUCTS, "exact_repeat",
-             F.col("rows") - F.col("n")),
+        _one(p_rows, tb.PRODUCTS, "exact_repeat",
+             F.col("rows") - p_distinct.agg(F.count(F.lit(1))).scalar()),
         _count(p_conflicts, tb.PRODUCTS, "conflicting_versions"),
         _one(p_rows, tb.PRODUCTS, "null_category", F.col("null_category")),
     ]

@@ -127,7 +127,8 @@ def daily_observations(profile: DataFrame, by: Sequence[str] = (), age: str = "a
         F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
         F.coalesce("n_censored", F.lit(0)).cast("bigint").alias("n_censored"),
     )
-    with_pop = _join_by(numbered, pop, by, how="left") if by else numbered.crossJoin(F.broadcast(pop))
+    with_pop = (_join_by(numbered, pop, by, how="left") if by
+                else numbered.withColumn("population", pop.select("population").scalar()))
     return with_pop.select(
         *by, "row_num", age, "n_events", "n_censored",
         F.when(F.col("row_num") == 1, F.col("population").cast("bigint")).alias("population"),
@@ -184,7 +185,8 @@ def interval_observations(profile: DataFrame, bins=BINS_COMPAT, by: Sequence[str
     counts = interval_exit_counts(profile, bins, by)
     obs = _join_by(axis, counts.drop("interval_lo"), by, [("interval_label", "interval_label")], "left")
     pop = profile_population(profile, by)
-    obs = _join_by(obs, pop, by, how="left") if by else obs.crossJoin(F.broadcast(pop))
+    obs = (_join_by(obs, pop, by, how="left") if by
+           else obs.withColumn("population", pop.select("population").scalar()))
     w = Window.partitionBy(*by).orderBy(F.col("interval_lo").asc_nulls_last())
     return obs.select(
         *by,

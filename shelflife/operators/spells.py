@@ -187,14 +187,13 @@ def day_table(calendar: DataFrame) -> DataFrame:
 
 def _clip(spells: DataFrame, days: DataFrame) -> DataFrame:
     """Attach ``lo``/``hi``: the spell clipped to the calendar's span; drop empty spells."""
-    bounds = days.agg(F.min("day").alias("_cal_lo"), F.max("day").alias("_cal_hi"))
+    # The calendar's span enters as scalar subqueries, computed once per query.
+    cal_lo, cal_hi = days.agg(F.min("day")).scalar(), days.agg(F.max("day")).scalar()
     return (
         spells.filter(F.col("return_date").isNotNull())
-        .crossJoin(F.broadcast(bounds))
-        .withColumn("lo", F.greatest("return_date", "_cal_lo"))
-        .withColumn("hi", F.least("end_date", "_cal_hi"))
+        .withColumn("lo", F.greatest(F.col("return_date"), cal_lo))
+        .withColumn("hi", F.least(F.col("end_date"), cal_hi))
         .filter(F.col("lo") <= F.col("hi"))
-        .drop("_cal_lo", "_cal_hi")
     )
 
 

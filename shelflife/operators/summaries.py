@@ -39,8 +39,7 @@ def median_time(report: DataFrame, by: Sequence[str]) -> DataFrame:
 def survival_at(report: DataFrame, by: Sequence[str], horizons: Sequence[int]) -> DataFrame:
     """Survival and cumulative hazard of each group at fixed ages; null off the axis."""
     groups = report.select(*by).distinct()
-    grid = groups.crossJoin(
-        report.sparkSession.createDataFrame([(int(h),) for h in horizons], "horizon_days int"))
+    grid = groups.select(*by, F.explode(F.array(*[F.lit(int(h)) for h in horizons])).alias("horizon_days"))
     points = report.select(*by, F.col("aging_days").alias("horizon_days"), "survival", "cum_hazard")
     out = _join_by(grid, points, by, [("horizon_days", "horizon_days")], "left")
     return out.select(*by, "horizon_days", "survival", "cum_hazard").orderBy(*by, "horizon_days")
