@@ -8,9 +8,9 @@ covariance V_gh = sum_t D (N - D) / (N - 1) (n_g / N) ([g = h] - n_h / N).
 Plan shape: subjects are reduced map-side to an exit profile per (group, age),
 whose size is bounded by groups x ages, never by subjects. The at-risk counts
 need every group at every event age, so each group's age range is generated
-with ``sequence`` and filled by a suffix sum per group; the covariance joins
-that grid with itself on the age only. The final (G-1)-square solve runs in
-one pandas task over G^2 numbers.
+with ``sequence`` and filled by a suffix sum per group. The grid at event ages
+(groups x ages numbers) then goes to one pandas task, which sums the score
+and covariance over ages and solves the (G-1)-square system.
 """
 
 from __future__ import annotations
@@ -106,46 +106,26 @@ def group_risk_sets(subjects: DataFrame, group: str, age: str = "last_age",
     return spans, at_risk, totals
 
 
-def log_rank_terms(subjects: DataFrame, group: str, age: str = "last_age",
-                   event: str = "is_event") -> tuple[DataFrame, DataFrame]:
-    """Observed-minus-expected per group and the covariance entries per group pair.
-
-    Returns ``(oe, cov)``: ``oe`` has (g, rank, o_minus_e); ``cov`` has
-    (g_rank, h_rank, v), ranks as in ``group_risk_sets``.
-    """
-    spans, at_risk, totals = group_risk_sets(subjects, group, age, event)
-    terms = at_risk.join(totals, "t")
-    oe = (spans.select("g", "rank")
-          .join(terms.groupBy("rank").agg(
-              F.sum(F.col("d") - F.col("n") * F.col("d_all") / F.col("n_all")).alias("o_minus_e")), "rank", "left")
-          .na.fill(0.0, ["o_minus_e"]))
-    weight = (F.col("d_all") * (F.col("n_all") - F.col("d_all")) / (F.col("n_all") - 1)).alias("c")
-    left = terms.filter(F.col("n_all") > 1).select(
-        "t", F.col("rank").alias("g_rank"), F.col("n").alias("n_g"), "n_all", weight)
-    right = terms.filter(F.col("n_all") > 1).select("t", F.col("rank").alias("h_rank"), F.col("n").alias("n_h"))
-    same = (F.col("g_rank") == F.col("h_rank")).cast("double")
-    cov = (left.join(right, "t")
-           .groupBy("g_rank", "h_rank")
-           .agg(F.sum(F.col("c") * F.col("n_g") / F.col("n_all")
-                      * (same - F.col("n_h") / F.col("n_all"))).alias("v")))
-    return oe, cov
-
-
 def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    oe = pdf[pdf["kind"] == "oe"]
-    cov = pdf[pdf["kind"] == "cov"]
-    groups = len(oe)
+    groups = int(pdf["groups"].iloc[0])
     k = groups - 1
+    cells = pdf.dropna(subset=["t"])
     if k < 1:
-        return pd.DataFrame({"n_groups": [groups], "statistic": [float("nan")],
-                             "df": [max(k, 0)], "p_value": [float("nan")]})
-    v = np.zeros((k, k))
-    u = np.zeros(k)
-    cells = cov[(cov["g_rank"] <= k) & (cov["h_rank"] <= k)]
-    v[cells["g_rank"].to_numpy(int) - 1, cells["h_rank"].to_numpy(int) - 1] = cells["value"].to_numpy()
-    kept = oe[oe["g_rank"] <= k]
-    u[kept["g_rank"].to_numpy(int) - 1] = kept["value"].to_numpy()
-    statistic = float(u @ np.linalg.pinv(v) @ u)
+        return pd.DataFrame({"n_groups": [groups], "statistic": [float("nan")], "df": [max(k, 0)],
+                             "p_value": [float("nan")]})
+    ages = np.sort(cells["t"].unique())
+    row = np.searchsorted(ages, cells["t"].to_numpy())
+    col = cells["rank"].to_numpy(int) - 1
+    n = np.zeros((len(ages), groups))
+    d = np.zeros((len(ages), groups))
+    n[row, col] = cells["n"].to_numpy(float)
+    d[row, col] = cells["d"].to_numpy(float)
+    n_all, d_all = n.sum(axis=1), d.sum(axis=1)
+    share = n / n_all[:, None]
+    u = (d - share * d_all[:, None]).sum(axis=0)
+    spread = np.divide(d_all * (n_all - d_all), n_all - 1, out=np.zeros_like(n_all), where=n_all > 1)
+    v = np.diag(spread @ share) - (share * spread[:, None]).T @ share
+    statistic = float(u[:k] @ np.linalg.pinv(v[:k, :k]) @ u[:k])
     return pd.DataFrame({"n_groups": [groups], "statistic": [statistic], "df": [k],
                          "p_value": [chi2_upper_tail(statistic, k)]})
 
@@ -156,14 +136,19 @@ def log_rank_test(subjects: DataFrame, group: str, age: str = "last_age",
 
     The statistic is (O - E)' V^-1 (O - E) over all groups but the last in
     ascending order (nulls last); groups without any event still count.
+    Spark builds the at-risk and event counts of every group at every event
+    age (``group_risk_sets``); the sums over ages and the (G-1)-square solve
+    run in one pandas task over those G x ages numbers.
     """
-    oe, cov = log_rank_terms(subjects, group, age, event)
-    cells = cov.select(F.lit("cov").alias("kind"), "g_rank", "h_rank", F.col("v").alias("value")).unionByName(
-        oe.select(F.lit("oe").alias("kind"), F.col("rank").alias("g_rank"),
-                  F.lit(None).cast("int").alias("h_rank"), F.col("o_minus_e").alias("value")))
+    spans, at_risk, totals = group_risk_sets(subjects, group, age, event)
+    n_groups = spans.agg(F.count(F.lit(1)).alias("groups"))
+    cells = (at_risk.join(totals.select("t"), "t")
+             .filter(F.col("n") > 0)
+             .select("rank", "t", "n", "d", n_groups.scalar().alias("groups")))
     # A global aggregate always yields one row, so the test answers even with no subjects.
-    anchor = subjects.agg(F.lit("anchor").alias("kind"), F.lit(None).cast("int").alias("g_rank"),
-                          F.lit(None).cast("int").alias("h_rank"), F.lit(None).cast("double").alias("value"))
+    anchor = n_groups.select(F.lit(None).cast("int").alias("rank"), F.lit(None).cast("int").alias("t"),
+                             F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("d"),
+                             "groups")
     return (cells.unionByName(anchor)
             .groupBy(F.lit(1).alias("one"))
             .applyInPandas(_solve, LOG_RANK_SCHEMA))
