@@ -272,6 +272,11 @@ def life_table_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.life_table_report(subjects, by=["state_key"])
 
 
+def life_table_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    subjects = _subjects(spark, source_dir).withColumn("category_key", category_key("category"))
+    return rp.life_table_report(subjects, by=["category_key"])
+
+
 def km_report_by_return_month(spark: SparkSession, source_dir: str) -> DataFrame:
     subjects = _subjects(spark, source_dir).withColumn("return_month", month_start("return_date"))
     return rp.km_report(subjects, by=["return_month"])

@@ -402,6 +402,8 @@ LIFE_TABLE_REPORT_STANDARD_SQL = (_life_sql(_STANDARD_BINS, standard=True)
                                   + f"\nSELECT {_LIFE_COLS} FROM report ORDER BY row_num")
 LIFE_TABLE_BY_STATE_SQL = (_life_sql(_COMPAT_BINS, group=_STATE_KEY.replace('{c}', 'state'))
                            + f"\nSELECT g AS state_key, {_LIFE_COLS} FROM report ORDER BY g, row_num")
+LIFE_TABLE_BY_CATEGORY_SQL = (_life_sql(_COMPAT_BINS, group=_CATEGORY_KEY.replace('{c}', 'category'))
+                              + f"\nSELECT g AS category_key, {_LIFE_COLS} FROM report ORDER BY g, row_num")
 
 RETURNS_BY_STATE_MONTH_SQL = "WITH" + TYPED_CTES + f"""
 SELECT {_STATE_KEY.replace('{c}', 'state')} AS state_key, date_trunc('month', return_date)::DATE AS return_month,
