@@ -26,7 +26,7 @@ def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]
         spark.conf.set(key, before)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Write ``df`` to a new shared folder and return it read back.
 
     This cuts the lineage: later steps survive lost executors without
@@ -34,7 +34,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    with small_batches(spark):
+    with small_batches(spark, batch_rows):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
