@@ -32,14 +32,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; rows with the same ``doc_id`` are one document."""
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as the target shares of their sources ask; repeated ones are repeated rows."""
-    copies = mix_documents(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    copies = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc_id")
+    return docs.join(taken, "doc_id").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,8 +70,9 @@ def prior_strength(groups: DataFrame, lowest: float = 1.0, highest: float = 1000
     """
     p, total = F.col("good") / F.col("total"), F.col("total")
     chance = p * (1 - p)
-    alike = F.greatest((F.col("spread") - p * F.col("good") - chance * (F.col("groups") - 1))
-                       / (chance * (total - F.col("squares") / total - (F.col("groups") - 1))), F.lit(1e-9))
+    beyond_chance = F.col("spread") - p * F.col("good") - chance * (F.col("groups") - 1)
+    alike = F.greatest(F.try_divide(
+        beyond_chance, chance * (total - F.col("squares") / total - (F.col("groups") - 1))), F.lit(1e-9))
     return groups.where("n > 0").agg(
         F.sum("n").alias("total"), F.sum("good").alias("good"), F.count("*").alias("groups"),
         F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("good") * F.col("good") / F.col("n")).alias("spread"),

@@ -103,6 +103,13 @@ _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _TO_WORDS = bytes.maketrans(_SEPARATORS + bytes(range(65, 91)), b" " * len(_SEPARATORS) + bytes(range(97, 123)))
 
 
+@lru_cache(maxsize=1)
+def _keywords() -> tuple[frozenset[bytes], frozenset[bytes]]:
+    """Words of which every signature needs one, and all words that decide whether something can fit."""
+    wordings = frozenset().union(*(s.keywords[0] for s in signatures()))
+    return wordings, wordings.union(*(s.keywords[1] for s in signatures()), *(p.encode().split() for p in BASE_PHRASES))
+
+
 def detect(text: bytes, present: set[bytes]) -> list[tuple[int, int, Signature]]:
     """Accepted detections in ``text`` (single-spaced words, a space at both ends), as byte spans.
 
@@ -122,8 +129,10 @@ def detect(text: bytes, present: set[bytes]) -> list[tuple[int, int, Signature]]
 def scan(text: bytes, phrases: dict[bytes, str]) -> tuple:
     """``n_words, n_base, first_word, last_word, base_labels, labels, score`` of one text."""
     words = text.translate(_TO_WORDS).split()
-    present = _keywords().intersection(words)
-    if not present:
+    wordings, known = _keywords()
+    present = known.intersection(words)
+    phrases = {p: label for p, label in phrases.items() if present.issuperset(p.split())}
+    if not phrases and present.isdisjoint(wordings):
         return len(words), 0, None, None, "", "", 0.0
     line = b" " + b" ".join(words) + b" "
     places, base = [], set()
@@ -140,12 +149,6 @@ def scan(text: bytes, phrases: dict[bytes, str]) -> tuple:
     return len(words), len(places), *starts, ",".join(sorted(base)), ",".join(sorted(labels)), score
 
 
-@lru_cache(maxsize=1)
-def _keywords() -> frozenset[bytes]:
-    """Words without which neither a phrase nor a rule can fit."""
-    return frozenset().union(*(s.keywords[0] for s in signatures()), *(p.encode().split() for p in BASE_PHRASES))
-
-
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Scan the whole text of every document (``doc_id, text``; a null text counts as empty).
 

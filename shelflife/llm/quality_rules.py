@@ -113,7 +113,7 @@ def _central_correction(n: int, share: float = CENTRAL_SHARE) -> float:
 def peer_distances(vectors: DataFrame, noise: tuple[float, ...], min_peers: int, steps: int = 3) -> DataFrame:
     """Add ``distance`` of the array ``x`` from the robust centre of its peers.
 
-    ``vectors`` has ``doc_id, lang, source, x``. Peers share language and source; where
+    ``vectors`` has ``lang, source, x`` and any other columns. Peers share language and source; where
     these have fewer than ``min_peers`` rows, all such small sources of the language are
     pooled, and languages that are still too small are pooled together. From medians and
     quartiles on, each step takes the nearest three quarters of the peers and computes
@@ -131,7 +131,7 @@ def peer_distances(vectors: DataFrame, noise: tuple[float, ...], min_peers: int,
         .otherwise("").alias("peers"))
     rows = stored(vectors.alias("v").join(
         named.alias("g"), F.col("v.lang").eqNullSafe(F.col("g.lang")) & F.col("v.source").eqNullSafe(F.col("g.source")))
-        .select("v.doc_id", "v.x", "g.peers"), "peer-vectors")
+        .select("v.*", "g.peers"), "peer-vectors")
 
     floor = np.diag(np.square(noise))
     correction = _central_correction(n)
@@ -149,7 +149,7 @@ def peer_distances(vectors: DataFrame, noise: tuple[float, ...], min_peers: int,
         F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i in range(n) for j in range(n))).alias("whiten")), "peer-model")
     for _ in range(steps):
         measured = rows.join(model, "peers").select("peers", "x", _squared_distance(n).alias("d"))
-        limits = measured.groupBy("peers").agg(F.percentile_approx("d", CENTRAL_SHARE, 1000).alias("limit"))
+        limits = stored(measured.groupBy("peers").agg(F.percentile_approx("d", CENTRAL_SHARE, 1000).alias("limit")), "peer-limits")
         central = measured.join(limits, "peers").where("d <= limit")
         sums = central.groupBy("peers").agg(
             *(F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(n)),
@@ -158,7 +158,7 @@ def peer_distances(vectors: DataFrame, noise: tuple[float, ...], min_peers: int,
             "peers", F.array(*(F.col(f"m{i}") for i in range(n))).alias("center"),
             whitening(F.array(*(F.col(f"c{max(i, j)}_{min(i, j)}") for i in range(n) for j in range(n)))).alias("whiten")),
             "peer-model")
-    return rows.join(model, "peers").select("doc_id", F.sqrt(_squared_distance(n)).alias("distance"))
+    return rows.join(model, "peers").select(*vectors.columns, F.sqrt(_squared_distance(n)).alias("distance"))
 
 
 def judge_documents(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
@@ -173,8 +173,8 @@ def judge_documents(docs: DataFrame, min_words: int = 20, max_repeat_percent: in
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counts = stored(text_statistics(docs).withColumn("base_failed", failed), "text-statistics")
-    vectors = counts.where(~F.col("base_failed")).select("doc_id", "lang", "source", F.array(*vector()).alias("x"))
-    distances = peer_distances(vectors, NOISE, min_peers)
-    return counts.join(distances, "doc_id", "left").select(
-        "doc_id", *COUNTS, "base_failed", "distance",
-        (~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= max_distance)).alias("kept"))
+    others = counts.where(~F.col("base_failed")).withColumn("x", F.array(*vector()))
+    judged = peer_distances(others, NOISE, min_peers).withColumn("kept", F.col("distance") <= max_distance)
+    columns = ["doc_id", *COUNTS, "base_failed", "distance", "kept"]
+    return judged.select(*columns).union(counts.where("base_failed").select(
+        *columns[:-2], F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
