@@ -47,6 +47,8 @@ def at_horizons(ages: np.ndarray, curve: np.ndarray, horizons: Sequence[int]) ->
 
 def _band_task(group: str, horizons: Sequence[int], replicates: int, level: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Weights are drawn in row order, so the order must not depend on how the rows arrived.
+        pdf = pdf.sort_values(["t", "is_event"], ignore_index=True)
         ages, age_idx = np.unique(pdf["t"].to_numpy(), return_inverse=True)
         counts = pdf["m"].to_numpy(np.int64)
         is_event = pdf["is_event"].to_numpy(bool)

@@ -17,25 +17,30 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.columns import category_key, state_key
-from shelflife.operators.spells import INSHELF, SOLD
+from shelflife.functions.columns import category_key, date_lit, state_key
+from shelflife.operators.spells import AS_OF, INSHELF, SOLD
+from shelflife.session import cut_lineage
 
 FEATURES = ("category_key", "sub_category_key", "state_key", "return_month")
 MISSING = "(missing)"
 HASH_SPAN = float(1 << 53)
 
 
-def labelled_items(subjects: DataFrame, days: int = 30) -> DataFrame:
-    """Items with a known outcome at ``days``: product_id, features and ``label``."""
+def labelled_items(subjects: DataFrame, days: int = 30, as_of: str = AS_OF) -> DataFrame:
+    """Items returned at least ``days`` before the cut-off: product_id, features and ``label``.
+
+    Only the return date decides whether an item is kept, so recent items do not
+    count when sold and drop out when unsold.
+    """
     status, age = F.col("status"), F.col("last_age")
     label = (F.when((status == SOLD) & (age <= days), 1.0)
-             .when(((status == SOLD) & (age > days)) | ((status == INSHELF) & (age >= days)), 0.0))
-    return (subjects
+             .when(status.isin(SOLD, INSHELF), 0.0))
+    return (subjects.filter(F.datediff(date_lit(as_of), F.col("return_date")) >= days)
             .select("product_id",
                     F.coalesce(category_key("category"), F.lit(MISSING)).alias("category_key"),
                     F.coalesce(category_key("sub_category"), F.lit(MISSING)).alias("sub_category_key"),
@@ -54,12 +59,8 @@ def split_items(items: DataFrame, train_fraction: float = 0.8, seed: int = 17) -
 
 
 def sale_pipeline(reg_param: float = 0.001, max_iter: int = 100) -> Pipeline:
-    indexed = [f"{c}_idx" for c in FEATURES]
-    encoded = [f"{c}_vec" for c in FEATURES]
     return Pipeline(stages=[
-        StringIndexer(inputCols=list(FEATURES), outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
+        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
     ])
 
@@ -92,7 +93,7 @@ def evaluate(model: PipelineModel, items: DataFrame, split: str, majority: float
 def sale_within_days_report(subjects: DataFrame, days: int = 30, train_fraction: float = 0.8,
                             seed: int = 17) -> DataFrame:
     """Train on one part of the labelled items; report metrics on training and held-out items."""
-    train, held_out = split_items(labelled_items(subjects, days), train_fraction, seed)
+    train, held_out = split_items(cut_lineage(labelled_items(subjects, days)), train_fraction, seed)
     model = fit_sale_model(train)
     positive_share = train.agg(F.avg("label")).first()[0]
     majority = 1.0 if (positive_share or 0.0) >= 0.5 else 0.0

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shelflife.functions.columns import category_key, date_lit, month_start, state_key, utc_date
 from shelflife.operators.risk import _join_by
 from shelflife.operators.spells import AS_OF, SOLD, day_table
-from shelflife.session import bounded_broadcast
 
 # Age buckets of items still on the shelf, as (lower, upper, label), inclusive;
 # the last bucket is open-ended.
@@ -79,34 +78,16 @@ def late_returns_by_lag(returns: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_returns")))
 
 
-def approx_distinct_products_by_state(returns: DataFrame, rsd: float = 0.01, exact_up_to: int = 1000,
-                                      max_small_groups: int = 100_000) -> DataFrame:
-    """Rows and distinct products per normalised state: exact for small states,
-    HyperLogLog++ (relative error ``rsd``) for large ones.
+def approx_distinct_products_by_state(returns: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Returns and approximate distinct products per normalised state.
 
-    The sketch pass runs over all rows. States whose estimate is at most
-    ``exact_up_to`` plus a margin of 20% are then counted exactly with a
-    two-stage distinct over their rows only, so the exact pass shuffles at
-    most that many (state, product) pairs per small state; large states
-    never shuffle their products. The small states' keys are broadcast
-    behind a size check (``max_small_groups``).
+    One theta sketch per state, merged from partial sketches, keeps up to
+    ``2 ** log2_entries`` hashed ids: exact below that number, and with a relative
+    error of about 1% beyond.
     """
-    keyed = returns.select(state_key("state").alias("state_key"), "product_id")
-    sketch = keyed.groupBy("state_key").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("product_id", rsd).alias("sketch_products"),
-    )
-    small = sketch.filter(F.col("sketch_products") <= int(exact_up_to * 1.2)).select(
-        F.col("state_key").alias("small_key"))
-    exact = (keyed.filter(F.col("product_id").isNotNull())
-             .join(bounded_broadcast(small, max_small_groups), F.col("state_key").eqNullSafe(F.col("small_key")))
-             .select("state_key", "product_id").distinct()
-             .groupBy(F.col("state_key").alias("exact_key")).agg(F.count(F.lit(1)).alias("exact_products")))
-    return (sketch.join(exact, F.col("state_key").eqNullSafe(F.col("exact_key")), "left")
-            .select("state_key", "n_rows",
-                    F.when(F.col("sketch_products") <= int(exact_up_to * 1.2),
-                           F.coalesce(F.col("exact_products"), F.lit(0)))
-                    .otherwise(F.col("sketch_products")).cast("bigint").alias("approx_products")))
+    distinct = F.theta_sketch_estimate(F.theta_sketch_agg("product_id", log2_entries))
+    return returns.groupBy(state_key("state").alias("state_key")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.coalesce(distinct, F.lit(0)).cast("bigint").alias("approx_products"))
 
 
 def approx_duration_quantiles(subjects: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -158,11 +139,10 @@ def open_shelf_aging(products: DataFrame, returns: DataFrame, statuses: DataFram
         F.when((F.col("_n_keys") == 1) & (F.col("_has_null") == 0), F.col("_key"))
         .when((F.col("_n_keys") == 0), F.lit(None).cast("string")).alias("category_key"))
     age = F.datediff(date_lit(as_of), F.col("return_date"))
-    return (
-        items.join(keyed, "product_id", "left")
-        .groupBy("category_key", _bucket(age, SHELF_AGE_BUCKETS).alias("age_bucket"))
-        .agg(F.count(F.lit(1)).alias("n_items"), F.min("return_date").alias("oldest_return_date"))
-    )
+    counted = items.groupBy("product_id", _bucket(age, SHELF_AGE_BUCKETS).alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("n_items"), F.min("return_date").alias("oldest_return_date"))
+    return counted.join(keyed, "product_id", "left").groupBy("category_key", "age_bucket").agg(
+        F.sum("n_items").alias("n_items"), F.min("oldest_return_date").alias("oldest_return_date"))
 
 
 def daily_shelf_census(subjects: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ from shelflife.operators import spells as sp
 from shelflife.operators import status as st
 from shelflife.operators import summaries as sm
 from shelflife.plans import reports as rp
-from shelflife.session import run_dir
+from shelflife.session import is_finished, run_dir, table_dir, versions
 from shelflife.sources import tables as tb
-from shelflife.sources.export import read_report, write_report
+from shelflife.sources.export import read_raw_csv, read_report, write_report
 from shelflife.sources.ingest import ingest, store_panel
 
 
@@ -233,13 +233,13 @@ def life_table_loglog_ci(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _report_job(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
     """Run a report end to end: quarantine the rows failing typing, build the
-    report, write it as one ordered CSV file; return the report."""
+    report, write it as one ordered CSV file; return the written report."""
     raw = _raw(spark, source_dir)
     out = run_dir(spark, name)
     tb.rejected_rows(raw.returns, raw.statuses).write.mode("overwrite").parquet(f"{out}/quarantine")
     report = build(rp.subject_table(raw))
     write_report(report, f"{out}/report")
-    return report
+    return read_report(spark, f"{out}/report", report.schema)
 
 
 def km_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,6 +267,11 @@ def km_report_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.km_report(subjects, by=["category_key"])
 
 
+def km_report_by_sub_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    subjects = _subjects(spark, source_dir).withColumn("sub_category_key", category_key("sub_category"))
+    return rp.km_report(subjects, by=["sub_category_key"])
+
+
 def life_table_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     subjects = _subjects(spark, source_dir).withColumn("state_key", state_key("state"))
     return rp.life_table_report(subjects, by=["state_key"])
@@ -373,27 +378,31 @@ def _typed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return tb.screen_status_updates(tb.read_raw(spark, source_dir, tb.STATUS_UPDATES))
 
 
-def status_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the status feed into the snapshot's current-status table.
+def status_snapshot_merge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Upsert the status feed into the table of current statuses.
 
-    The current-status table is stored as versions: version 0 is the
-    snapshot reduced to one row per return, version 1 the table after the
-    upsert. Rejected feed messages are quarantined. Applying the same feed to
-    version 1 gives version 1 again.
+    The table is stored as versions under ``target_dir`` (by default a fixed place for the
+    source folder). The upsert starts from the last finished version, or from the snapshot
+    reduced to one row per return, and writes the next; applying the same feed again changes
+    nothing. Rejected feed messages are quarantined beside each version.
     """
-    out = run_dir(spark, "status_snapshot_merge")
+    out = target_dir or table_dir(spark, "current_status", source_dir)
+    stored = versions(spark, f"{out}/current")
+    finished = [v for v in stored if is_finished(spark, f"{out}/current/version={v}")]
+    new = max(stored, default=-1) + 1
     raw_feed = tb.read_raw(spark, source_dir, tb.STATUS_UPDATES)
-    tb.rejected_status_updates(raw_feed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    snapshot = st.pick_current(st.snapshot_candidates(typed_statuses(spark, source_dir)))
-    snapshot.write.mode("overwrite").parquet(f"{out}/current/version=0")
-    current = spark.read.parquet(f"{out}/current/version=0")
-    st.upsert_status(current, tb.screen_status_updates(raw_feed)).write.mode("overwrite").parquet(
-        f"{out}/current/version=1")
-    return spark.read.parquet(f"{out}/current/version=1").select(*st.CURRENT_COLUMNS)
+    tb.rejected_status_updates(raw_feed).write.parquet(f"{run_dir(spark, 'rejected_status_updates')}")
+    if finished:
+        current = spark.read.parquet(f"{out}/current/version={finished[-1]}")
+    else:
+        current = st.pick_current(st.snapshot_candidates(tb.screen_statuses(tb.read_raw(spark, source_dir, tb.STATUSES))))
+    st.upsert_status(current, tb.screen_status_updates(raw_feed)).write.parquet(f"{out}/current/version={new}")
+    return spark.read.parquet(f"{out}/current/version={new}").select(*st.CURRENT_COLUMNS)
 
 
 def status_as_of_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.status_as_of(typed_statuses(spark, source_dir), _typed_feed(spark, source_dir)).select(
+    raw = tb.read_raw(spark, source_dir, tb.STATUSES)
+    return st.status_as_of(tb.screen_statuses(raw), _typed_feed(spark, source_dir)).select(
         *st.CURRENT_COLUMNS)
 
 
@@ -429,9 +438,30 @@ def subject_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored tables
 
-def ingest_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest(spark, source_dir, f"{run_dir(spark, 'ingest_source_tables')}")
+def _next_version(spark: SparkSession, source_dir: str, job: str, target_dir: str | None) -> str:
+    out = target_dir or table_dir(spark, job, source_dir)
+    return f"{out}/version={max(versions(spark, out), default=-1) + 1}"
+
+
+def ingest_source_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store typed tables and quarantined rows as the next version, which replaces the one before."""
+    return ingest(spark, source_dir, _next_version(spark, source_dir, "source_tables", target_dir))
 
 
-def unified_return_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store_panel(spark, source_dir, f"{run_dir(spark, 'unified_return_dataset')}")
+def unified_return_dataset(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store the daily aging panel as the next version, which replaces the one before."""
+    return store_panel(spark, source_dir, _next_version(spark, source_dir, "aging_panel", target_dir))
+
+
+def returned_products_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Products with their returns and statuses from raw CSV files, one folder or file per table.
+
+    All four files are loaded with declared types; rows that fail typing are quarantined with
+    the reason.
+    """
+    raw = tb.RawTables(**{part: read_raw_csv(spark, f"{csv_dir}/{table}.csv", table) for part, table in (
+        ("products", tb.PRODUCTS), ("returns", tb.RETURNS), ("statuses", tb.STATUSES), ("calendar", tb.CALENDAR))})
+    out = run_dir(spark, "csv_load")
+    tb.rejected_rows(raw.returns, raw.statuses).write.parquet(f"{out}/quarantine")
+    raw.calendar.write.parquet(f"{out}/{tb.CALENDAR}")
+    return sp.join_returns(tb.typed_products(raw.products), tb.typed_returns(raw.returns), tb.typed_statuses(raw.statuses))

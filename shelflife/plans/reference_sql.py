@@ -265,6 +265,9 @@ KM_REPORT_BUSINESS_DAYS_SQL = ("WITH" + PANEL_CTES + _daily_ctes(age="business_d
 KM_REPORT_BY_CATEGORY_SQL = ("WITH" + PANEL_CTES + _daily_ctes(group=_CATEGORY_KEY.replace('{c}', 'category'))
                              + "\nSELECT g AS category_key, " + _KM_COLS + " FROM report ORDER BY g, row_num")
 
+KM_REPORT_BY_SUB_CATEGORY_SQL = ("WITH" + PANEL_CTES + _daily_ctes(group=_CATEGORY_KEY.replace('{c}', 'sub_category'))
+                                 + "\nSELECT g AS sub_category_key, " + _KM_COLS + " FROM report ORDER BY g, row_num")
+
 KM_REPORT_BY_RETURN_MONTH_SQL = ("WITH" + PANEL_CTES + _daily_ctes(group="date_trunc('month', return_date)::DATE")
                                  + "\nSELECT g AS return_month, " + _KM_COLS + " FROM report ORDER BY g, row_num")
 
@@ -532,8 +535,9 @@ first_seen AS (
 new_returns AS (SELECT arrival_hour, count(*) AS n_new_returns FROM first_seen GROUP BY 1),
 late AS (
   SELECT date_trunc('hour', ingested_at) AS arrival_hour, count(*) AS n_late
-  FROM typed_returns
-  WHERE return_date < (ingested_at AT TIME ZONE 'UTC')::DATE - INTERVAL 7 DAY
+  FROM product_returns
+  WHERE return_id IS NOT NULL AND NOT """ + _INVALID.format(c='return_date') + """
+    AND """ + _PARSE.format(c='return_date') + """ < (ingested_at AT TIME ZONE 'UTC')::DATE - INTERVAL 7 DAY
   GROUP BY 1
 )
 SELECT a.arrival_hour, a.n_rows, coalesce(n.n_new_returns, 0) AS n_new_returns, coalesce(l.n_late, 0) AS n_late

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -45,6 +46,25 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shelflife/{job}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The place where ``job`` keeps its tables for one source folder, the same at every run."""
+    return f"{shared_dir(spark)}/shelflife/tables/{job}/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions stored under ``path``, in order. The last finished one is current."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to the end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder (survives executor loss)."""
     shared_dir(df.sparkSession)

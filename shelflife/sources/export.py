@@ -1,37 +1,33 @@
 """CSV files in and out: raw tables delivered as CSV, and finished reports.
 
-Raw CSV files are read with every column as text under the declared column
-order (no inference), then cast to the raw schema with ``try_cast``, so a
-repeated header line or a junk key becomes a null that the typed loaders
-reject, never a failed job.
+Raw CSV files are read with every field as text and matched by the names in their
+header, then cast with ``try_cast``, so a second header line or a junk key becomes a
+null that the typed loaders reject, never a failed job.
 """
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelflife.sources.tables import RAW_SCHEMAS
 
+#: Header names in delivered files that differ from the column's name.
+HEADER_NAMES = {"productid": "product_id", "subcategory": "sub_category", "c5": "abbreviation"}
+
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, header: bool = True) -> DataFrame:
-    """Read a raw table from CSV with the declared column order and types.
+def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a raw table from CSV: columns by header name, in any order and case.
 
-    Fields are read as strings; empty fields become null; non-text columns
-    are cast with ``try_cast`` so that unparsable values become null.
+    Empty fields and columns that the file lacks are null. Fields may hold commas, quotes
+    and line breaks inside quotes.
     """
-    schema = RAW_SCHEMAS[table]
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    df = spark.read.schema(text).option("header", header).option("mode", "PERMISSIVE").csv(path)
-    return df.select(*[
-        F.col(f.name) if isinstance(f.dataType, T.StringType)
-        else F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})").alias(f.name)
-        for f in schema.fields
-    ])
+    text = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=True)
+    held = {HEADER_NAMES.get(name.strip().lower(), name.strip().lower()): name for name in text.columns}
+    return text.select(*(
+        (F.nullif(F.col(f"`{held[f.name]}`"), F.lit("")) if f.name in held else F.lit(None)).try_cast(f.dataType).alias(f.name)
+        for f in RAW_SCHEMAS[table].fields))
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -49,8 +45,3 @@ def write_report(report: DataFrame, path: str) -> None:
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_report`` back with its schema."""
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
-
-
-def report_files(path: str) -> list[str]:
-    """The CSV data files of a report folder on a local file system."""
-    return sorted(glob.glob(os.path.join(path, "part-*.csv")))

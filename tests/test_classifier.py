@@ -19,14 +19,15 @@ def test_labels_follow_the_thirty_day_rule(spark):
         ("p1", "Toys", "Cars", "CA", day, "sold", 30),      # sold on day 30: within
         ("p2", "Toys", "Cars", "CA", day, "sold", 31),      # sold later
         ("p3", "Toys", None, " ca ", day, "inshelf", 30),   # unsold through day 30
-        ("p4", "Toys", "Cars", "CA", day, "inshelf", 29),   # outcome not known yet
-        ("p5", None, "Cars", None, None, "sold", 0),        # missing features
+        ("p4", "Toys", "Cars", "CA", dt.date(2024, 9, 1), "inshelf", 29),  # too recent, unsold
+        ("p7", "Toys", "Cars", "CA", dt.date(2024, 9, 1), "sold", 3),      # too recent, sold
+        ("p5", None, "Cars", None, day, "sold", 0),         # missing features
         ("p6", "Toys", "Cars", "CA", day, None, 50),        # unknown status
     ]
     got = {r["product_id"]: r for r in labelled_items(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert {k: v["label"] for k, v in got.items()} == {"p1": 1.0, "p2": 0.0, "p3": 0.0, "p5": 1.0}
     assert got["p3"]["state_key"] == "ca" and got["p3"]["sub_category_key"] == "(missing)"
-    assert got["p5"]["return_month"] == "(missing)" and got["p1"]["return_month"] == "03"
+    assert got["p5"]["state_key"] == "(missing)" and got["p1"]["return_month"] == "03"
 
 
 def make_items(spark, n=3000, seed=2):
@@ -37,7 +38,7 @@ def make_items(spark, n=3000, seed=2):
         p = {"fast": 0.95, "slow": 0.05, "mixed": 0.5}[cat]
         sold_fast = rng.random() < p
         rows.append((f"id{i}", cat, f"sub{i % 7}", ("CA", "NY", "TX")[i % 3 - 1 if i % 2 else 0],
-                     dt.date(2024, 1 + i % 12, 1), "sold" if sold_fast else "inshelf",
+                     dt.date(2024, 1 + i % 8, 1), "sold" if sold_fast else "inshelf",
                      int(rng.integers(0, 31)) if sold_fast else int(rng.integers(30, 200))))
     return spark.createDataFrame(rows, SCHEMA)
 
