@@ -21,8 +21,15 @@ _EDGE = 1e-4
 
 
 def training_rows(vectors: DataFrame, limit: int = MAX_TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``limit`` labelled vectors, the same at every run, and their labels."""
-    rows = vectors.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("x", "label").collect()
+    """At most ``limit`` labelled vectors, the same at every run, and their labels.
+
+    Where more are labelled, those with the lowest hashes are taken; a first cut at twice the
+    share needed keeps the rows that reach the driver near the limit, however many tasks there are.
+    """
+    labelled, draw = vectors.where("label is not null"), F.xxhash64("doc_id")
+    share = min(1.0, 2 * limit / max(1, labelled.count()))
+    highest = int((2 * share - 1) * (2**63 - 1)) if share < 1 else 2**63 - 1
+    rows = labelled.where(draw <= highest).orderBy(draw, "doc_id").limit(limit).select("x", "label").collect()
     return np.array([r.x for r in rows], float), np.array([r.label for r in rows], float)
 
 
