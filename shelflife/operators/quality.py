@@ -22,11 +22,6 @@ def _count(df: DataFrame, table: str, issue: str) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit(issue).alias("issue"), "n_rows")
 
 
-def _const(df: DataFrame, table: str, issue: str, value) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(issue).alias("issue"),
-                     F.lit(value).cast("bigint").alias("n_rows"))
-
-
 def repeat_return_products(returns: DataFrame, products: DataFrame) -> DataFrame:
     """Products with two or more distinct returns, with their return dates and
     whether the id names a catalogue product exactly."""

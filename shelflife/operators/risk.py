@@ -51,15 +51,6 @@ def _join_by(left: DataFrame, right: DataFrame, by: Sequence[str], extra: Sequen
 
 # ---------------------------------------------------------------- durations
 
-def durations_from_panel(panel: DataFrame, age: str = "aging_days") -> DataFrame:
-    """Per subject, status and first and last observed age, from the daily panel."""
-    return panel.groupBy("product_id").agg(
-        F.any_value("status").alias("status"),
-        F.min(age).alias("first_age"),
-        F.max(age).alias("last_age"),
-    )
-
-
 def event_durations(durations: DataFrame) -> DataFrame:
     """Duration of every sold subject (status compared trimmed and lower-cased)."""
     return durations.filter(F.lower(F.trim("status")) == SOLD).select(

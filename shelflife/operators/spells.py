@@ -82,21 +82,6 @@ def join_returns(products: DataFrame, returns: DataFrame, statuses: DataFrame) -
     return matched.unionByName(never)
 
 
-def keep_single_spell(joined: DataFrame, key: str = "product_id") -> DataFrame:
-    """Keep keys that occur on exactly one row; every row of a repeated key goes.
-
-    Counted with a map-side combined aggregation, so a key holding a large
-    share of the rows never lands whole in one task.
-    """
-    cols = [c for c in joined.columns if c != key]
-    counted = (
-        joined.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"), *[F.any_value(c).alias(c) for c in cols])
-    )
-    return counted.filter(F.col("_rows") == 1).select(*joined.columns)
-
-
 def _single_version(df: DataFrame, key: str, cols: list[str], prefix: str) -> DataFrame:
     """Per key, whether all rows are one distinct row, and that row's columns.
 
@@ -117,7 +102,7 @@ def _single_version(df: DataFrame, key: str, cols: list[str], prefix: str) -> Da
 
 def build_subjects(products: DataFrame, returns: DataFrame, statuses: DataFrame) -> DataFrame:
     """Subjects straight from typed (or screened) tables; equals
-    ``keep_single_spell(join_returns(...))`` without materialising the join.
+    keeping the products with one joined row, without materialising the join.
 
     A product id yields exactly one joined row when it has one distinct
     product row, one distinct return and at most one distinct status row.

@@ -75,7 +75,7 @@ panel AS (
   FROM windowed w JOIN calendar_days c ON c.cal_day BETWEEN w.return_date AND w.end_date
 ),
 durations AS (
-  SELECT product_id, any_value(status) AS status, any_value(category) AS category,
+  SELECT product_id, any_value(status) AS status, any_value(category) AS category, any_value(sub_category) AS sub_category,
          any_value(state) AS state, any_value(return_date) AS return_date,
          min(aging_days) AS first_age, max(aging_days) AS last_age,
          max(aging_days_exclude_holidays) AS business_last_age
