@@ -64,7 +64,7 @@ def test_bootstrap_spread_is_close_to_greenwood(spark):
 
 def test_bands_are_repeatable(spark):
     rows = make_rows(seed=9, n=200)
-    assert bands(spark, rows, replicates=100) == bands(spark, rows, replicates=100)
+    assert bands(spark, rows, replicates=100) == bands(spark, rows[::-1], replicates=100)
 
 
 def test_bootstrap_survival_ci_on_tables(spark, data_dir):
