@@ -45,7 +45,8 @@ class WordIds(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        if len(part) > 1 and part[-1] in _ENDING_MARKS and part[-2].isalpha():
+        # The lower case of some letters ends in a mark, which would join the one after it.
+        if len(part) > 1 and part[-1] in _ENDING_MARKS and part[-2].lower().isalpha():
             ids = self[part[:-1]] + self[part[-1]]
         elif part.isalpha() and max(part) < "İ":
             # Letters of western languages: one word, whose normal form is its lower case.
