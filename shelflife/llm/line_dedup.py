@@ -12,6 +12,7 @@ longest run that is needed to reach the word limit; longer repeats are unions of
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,11 @@ from shelflife.llm.storage import small_batches, stored, text_chunks
 from shelflife.llm.words import Texts
 
 
+def first_number(text: bytes) -> int:
+    """The number of a text's first line: far apart for different texts, which may share a ``doc_id``."""
+    return crc32(text) << 31
+
+
 def _filled_lines(found: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end, text number and words of each line that has a word."""
     starts, ends, owner = found.lines()
@@ -41,9 +47,9 @@ def _run_lengths(owner: np.ndarray, words: np.ndarray, min_words: int) -> tuple[
 
 
 def corpus_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, line`` (its number among the lines with words), ``rank`` (names its text), ``onward, back``.
+    """``doc_id, line, rank`` (names the line's text) and ``onward, back`` of every line with words.
 
-    The last two are run lengths as `_run_lengths` gives them.
+    Lines are numbered from `first_number` on. The last two are run lengths as `_run_lengths` gives them.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +57,8 @@ def corpus_lines(docs: DataFrame, min_words: int) -> DataFrame:
             found = Texts(texts)
             starts, ends, owner, words = _filled_lines(found)
             onward, back = _run_lengths(owner, words, min_words)
-            line = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            numbers = np.fromiter(map(first_number, texts), np.int64, len(texts))
+            line = np.arange(len(owner)) - np.searchsorted(owner, owner) + numbers[owner]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(owner)), *map(pa.array, (
                     line, found.span_hashes(starts, ends).view(np.int64), onward, back))],
@@ -106,13 +113,18 @@ def copied_runs(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def without_runs(text: bytes, runs: list[dict]) -> tuple[bytes, int]:
-    """The text without the lines of its runs, and how many went; empty lines inside a run go with it."""
-    lines = text.split(b"\n")
+    """The text without the lines of its runs, and how many went; empty lines inside a run go with it.
+
+    Runs of other texts with the same ``doc_id`` are passed over.
+    """
+    lines, first = text.split(b"\n"), first_number(text)
     filled = [i for i, line in enumerate(lines) if line.split()]
     change = np.zeros(len(filled) + 1, np.int64)
     for run in runs:
-        change[run["line"]] += 1
-        change[run["line"] + run["n"]] -= 1
+        start = run["line"] - first
+        if 0 <= start < len(filled):
+            change[start] += 1
+            change[start + run["n"]] -= 1
     gone = (np.cumsum(change)[:-1] > 0).tolist()
     kept, removed, inside = [], 0, False
     at = 0
@@ -133,8 +145,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 40) -> DataFrame:
     A run of whole lines with ``min_words`` words or more is kept where it first stands, by ``doc_id``
     and line, and deleted everywhere else, also within one document. Returns all columns of ``docs``,
     with ``text`` changed, and ``removed_lines``. Lines are compared exactly, lines without words are
-    passed over, null texts stay null and a text of which all was copied becomes empty. Rows with the
-    same ``doc_id`` count as one place and do not displace each other.
+    passed over, null texts stay null and a text of which all was copied becomes empty. Equal rows
+    count as one place and do not displace each other; different texts with the same ``doc_id`` do.
     """
     names = [c for c in docs.columns if c != "removed_lines"]
     joined = docs.select(*names).join(copied_runs(docs, min_words).withColumnRenamed("runs", "removed_lines"), "doc_id", "left").select(

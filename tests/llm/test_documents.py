@@ -90,6 +90,14 @@ def test_repeated_runs_are_removed_once(spark):
     assert found[5].text is None and found[0].text == texts[0] and found[0].n == "x"
 
 
+def test_different_texts_with_one_id_are_separate_places(spark):
+    a, b, c = (sentence(k, 50) for k in range(3))
+    rows = [(0, f"{a}\n{b}"), (1, f"{c}\n{a}\nown line"), (1, "short"), (1, b), (2, c), (2, c), (2, None)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter(
+        [(0, f"{a}\n{b}"), (1, f"{c}\nown line"), (1, "short"), (1, ""), (2, ""), (2, ""), (2, None)])
+
+
 def direct_groups(texts, size, percent):
     sets = []
     for text in texts:
@@ -166,7 +174,7 @@ def test_nearest_subset_matches_enumeration():
 def test_pieces_hold_each_token_once(spark):
     from tokenizers import Tokenizer
 
-    texts = [*odd_texts(), *(sentence(i, 5 + i * 13 % 400) for i in range(80)), "Don't stop—ΣΑΣ 12 <|endoftext|> x.,! İstanbul e\u0301"]
+    texts = [*odd_texts(), *(sentence(i, 5 + i * 13 % 400) for i in range(80)), "Don't stop—ΣΑΣ 12 <|endoftext|> x.,! İstanbul Lİ. e\u0301"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rows = pack_documents(documents(spark, texts), window=256).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
