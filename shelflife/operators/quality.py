@@ -1,25 +1,31 @@
 """Data-quality checks over the raw and typed tables.
 
-Each check is a grouped count; keys with many rows (a hot product) are
-combined map-side, and the anti joins that find dangling references stream
-the large side so adaptive execution can split a skewed partition.
+Each table is grouped once, by the key or the whole row that the checks need, and all of
+its counts come from that one aggregate. Keys with many rows (a hot product) are combined
+map-side before any join.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.columns import utc_date
+from shelflife.functions.columns import date_text_is_invalid, parse_mdy, utc_date
 from shelflife.operators import spells as sp
 from shelflife.sources import tables as tb
 
 
-def _count(df: DataFrame, table: str, issue: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(issue).alias("issue"), "n_rows")
+def _sum_if(condition: Column, column: str) -> Column:
+    return F.sum(F.when(condition, F.col(column)))
+
+
+def _count_rows(groups: DataFrame, name: str, **counts: Column) -> DataFrame:
+    """One row ``name, n_rows`` for each of the aggregates ``counts`` over ``groups``; sums of nothing are 0."""
+    one_row = groups.agg(*(F.coalesce(c, F.lit(0)).cast("bigint").alias(k) for k, c in counts.items()))
+    return one_row.unpivot([], [*counts], name, "n_rows")
 
 
 def repeat_return_products(returns: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,26 +48,21 @@ def repeat_return_products(returns: DataFrame, products: DataFrame) -> DataFrame
 def orphan_references(returns: DataFrame, statuses: DataFrame, products: DataFrame,
                       updates: DataFrame) -> DataFrame:
     """Counts of references that point to nothing, one row per check."""
-    product_ids = products.select("product_id").distinct()
-    return_ids = returns.select("return_id").distinct()
-    status_ids = statuses.select("return_id").distinct()
-    checks = [
-        ("return_unknown_product",
-         returns.filter(F.col("product_id").isNotNull()).join(product_ids, "product_id", "left_anti")
-         .agg(F.count(F.lit(1)).alias("n_rows"))),
-        ("return_null_product", returns.agg(F.count_if(F.col("product_id").isNull()).alias("n_rows"))),
-        ("return_without_status",
-         returns.join(status_ids, "return_id", "left_anti").agg(F.count(F.lit(1)).alias("n_rows"))),
-        ("status_unknown_return",
-         statuses.join(return_ids, "return_id", "left_anti").agg(F.count(F.lit(1)).alias("n_rows"))),
-        ("update_unknown_return",
-         updates.join(return_ids, "return_id", "left_anti").agg(F.countDistinct("update_id").alias("n_rows"))),
-    ]
-    out = None
-    for name, df in checks:
-        row = df.select(F.lit(name).alias("check_name"), F.col("n_rows").cast("bigint"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    catalogue = products.groupBy("product_id").agg(F.count("*").alias("n_products"))
+    by_product = returns.groupBy("product_id").agg(F.count("*").alias("n")).join(catalogue, "product_id", "left")
+    by_return = returns.groupBy("return_id").agg(F.count("*").alias("n_returns"))
+    by_status = statuses.groupBy("return_id").agg(F.count("*").alias("n_statuses"))
+    dangling = updates.select("return_id", "update_id").join(by_return, "return_id", "left").filter("n_returns IS NULL")
+    no_product = F.col("product_id").isNull()
+    return _count_rows(
+        by_product, "check_name",
+        return_unknown_product=_sum_if(~no_product & F.col("n_products").isNull(), "n"),
+        return_null_product=_sum_if(no_product, "n"),
+    ).unionByName(_count_rows(
+        by_return.join(by_status, "return_id", "full"), "check_name",
+        return_without_status=_sum_if(F.col("n_statuses").isNull(), "n_returns"),
+        status_unknown_return=_sum_if(F.col("n_returns").isNull(), "n_statuses"),
+    )).unionByName(_count_rows(dangling, "check_name", update_unknown_return=F.count_distinct("update_id")))
 
 
 def status_conflicts(statuses: DataFrame) -> DataFrame:
@@ -76,57 +77,44 @@ def status_conflicts(statuses: DataFrame) -> DataFrame:
 
 def data_quality_summary(raw_products: DataFrame, raw_returns: DataFrame, raw_statuses: DataFrame) -> DataFrame:
     """Count of each kind of dirty row per raw table, zero counts included."""
-    kept_r = tb.screen_returns(raw_returns)
-    kept_s = tb.screen_statuses(raw_statuses)
-    typed_r = kept_r.distinct()
-    typed_s = kept_s.distinct()
-    r_stats = kept_r.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(F.col("product_id").isNull()).alias("null_product"),
-        F.count_if(F.datediff(utc_date("ingested_at"), F.col("return_date")) > 7).alias("late"),
-    )
-    s_stats = kept_s.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(~F.coalesce(F.col("status").isin("Open", "Closed"), F.lit(False))).alias("odd_status"),
-        F.count_if((F.col("status") == "Closed") & F.col("completion_date").isNull()).alias("closed_no_date"),
-        F.count_if((F.col("status") == "Open") & F.col("completion_date").isNotNull()).alias("open_dated"),
-    )
-    starts = typed_r.groupBy("return_id").agg(F.min("return_date").alias("_start"))
-    before = kept_s.join(starts, "return_id").filter(F.col("completion_date") < F.col("_start"))
-    p_rows = raw_products.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("category").isNull()).alias("null_category"))
-    p_distinct = raw_products.distinct()
-    p_conflicts = (p_distinct.groupBy("product_id").agg(F.count(F.lit(1)).alias("_v"))
-                   .filter(F.col("_v") >= 2))
-
-    def _one(df: DataFrame, table: str, issue: str, expr) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(issue).alias("issue"),
-                         expr.cast("bigint").alias("n_rows"))
-
-    r_rej = tb.rejected_returns(raw_returns).agg(F.count(F.lit(1)).alias("n"))
-    s_rej = tb.rejected_statuses(raw_statuses).agg(F.count(F.lit(1)).alias("n"))
-    r_distinct = typed_r.agg(F.count(F.lit(1)).alias("n"))
-    s_distinct = typed_s.agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        _one(r_rej, tb.RETURNS, "rejected", F.col("n")),
-        _one(r_stats, tb.RETURNS, "exact_repeat", F.col("kept") - r_distinct.scalar()),
-        _one(r_stats, tb.RETURNS, "null_product", F.col("null_product")),
-        _one(r_stats, tb.RETURNS, "late_arrival", F.col("late")),
-        _one(s_rej, tb.STATUSES, "rejected", F.col("n")),
-        _one(s_stats, tb.STATUSES, "exact_repeat", F.col("kept") - s_distinct.scalar()),
-        _one(s_stats, tb.STATUSES, "status_not_open_closed", F.col("odd_status")),
-        _one(s_stats, tb.STATUSES, "closed_without_date", F.col("closed_no_date")),
-        _one(s_stats, tb.STATUSES, "open_with_date", F.col("open_dated")),
-        _count(before, tb.STATUSES, "ends_before_start"),
-        _one(p_rows, tb.PRODUCTS, "exact_repeat",
-             F.col("rows") - p_distinct.agg(F.count(F.lit(1))).scalar()),
-        _count(p_conflicts, tb.PRODUCTS, "conflicting_versions"),
-        _one(p_rows, tb.PRODUCTS, "null_category", F.col("null_category")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def distinct_rows(raw: DataFrame, date: str) -> DataFrame:
+        bad = F.col("return_id").isNull() | date_text_is_invalid(date)
+        return raw.withColumn("rejected", bad).withColumn(date, parse_mdy(date)).groupBy("rejected", *raw.columns).agg(
+            F.count("*").alias("n")).withColumn("repeats", F.col("n") - 1)
+
+    kept = ~F.col("rejected")
+    late = F.datediff(utc_date("ingested_at"), F.col("return_date")) > 7
+    returns = _count_rows(
+        distinct_rows(raw_returns, "return_date"), "issue",
+        rejected=_sum_if(F.col("rejected"), "n"),
+        exact_repeat=_sum_if(kept, "repeats"),
+        null_product=_sum_if(kept & F.col("product_id").isNull(), "n"),
+        late_arrival=_sum_if(kept & late, "n"))
+
+    starts = tb.screen_returns(raw_returns).groupBy("return_id").agg(F.min("return_date").alias("start"))
+    is_open, is_closed = F.col("status") == "Open", F.col("status") == "Closed"
+    undated = F.col("completion_date").isNull()
+    statuses = _count_rows(
+        distinct_rows(raw_statuses, "completion_date").join(starts, "return_id", "left"), "issue",
+        rejected=_sum_if(F.col("rejected"), "n"),
+        exact_repeat=_sum_if(kept, "repeats"),
+        status_not_open_closed=_sum_if(kept & ~F.coalesce(is_open | is_closed, F.lit(False)), "n"),
+        closed_without_date=_sum_if(kept & is_closed & undated, "n"),
+        open_with_date=_sum_if(kept & is_open & ~undated, "n"),
+        ends_before_start=_sum_if(kept & (F.col("completion_date") < F.col("start")), "n"))
+
+    versions = raw_products.groupBy(*raw_products.columns).agg(F.count("*").alias("n"))
+    by_product = versions.groupBy("product_id").agg(
+        F.count("*").alias("versions"), F.sum(F.col("n") - 1).alias("repeats"), _sum_if(F.col("category").isNull(), "n").alias("uncategorised"))
+    products = _count_rows(
+        by_product, "issue",
+        exact_repeat=F.sum("repeats"),
+        conflicting_versions=F.count_if(F.col("versions") >= 2),
+        null_category=F.sum("uncategorised"))
+
+    named = [rows.select(F.lit(table).alias("table_name"), "issue", "n_rows") for table, rows in (
+        (tb.RETURNS, returns), (tb.STATUSES, statuses), (tb.PRODUCTS, products))]
+    return reduce(DataFrame.unionByName, named)
 
 
 def calendar_check(calendar: DataFrame) -> DataFrame:
