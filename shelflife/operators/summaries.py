@@ -114,37 +114,59 @@ def _bucket(age, buckets):
     return label
 
 
-def open_shelf_aging(products: DataFrame, returns: DataFrame, statuses: DataFrame,
-                     as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Items still on the shelf at the cut-off, by normalised category and age bucket.
+def open_items(returns: DataFrame, statuses: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Items still on the shelf at the cut-off, with ``age_days`` since their return.
 
     An item is a typed return dated on or before the cut-off with at least one
-    status row, all of them exactly 'Open'. Its category key comes from the
-    product's rows and is null when the product has none or several keys.
+    status row, all of them exactly 'Open'.
     """
     open_ids = statuses.groupBy("return_id").agg(
         F.bool_and(F.coalesce(F.col("status") == "Open", F.lit(False))).alias("all_open"))
-    items = (
-        returns.filter(F.col("return_date") <= date_lit(as_of))
-        .join(open_ids.filter("all_open").select("return_id"), "return_id", "left_semi")
-        .select("return_id", "product_id", "return_date")
-    )
-    keys = products.groupBy("product_id").agg(
-        F.count_distinct(category_key("category")).alias("_n_keys"),
-        F.count(F.lit(1)).alias("_n_rows"),
-        F.max(F.when(F.col("category").isNull(), 1).otherwise(0)).alias("_has_null"),
-        F.any_value(category_key("category")).alias("_key"))
-    keyed = keys.select(
-        "product_id",
-        F.when((F.col("_n_keys") == 1) & (F.col("_has_null") == 0), F.col("_key"))
-        .when((F.col("_n_keys") == 0), F.lit(None).cast("string")).alias("category_key"))
-    age = F.datediff(date_lit(as_of), F.col("return_date"))
-    counted = items.groupBy("product_id", _bucket(age, SHELF_AGE_BUCKETS).alias("age_bucket")).agg(
+    return (returns.filter(F.col("return_date") <= date_lit(as_of))
+            .join(open_ids.filter("all_open").select("return_id"), "return_id", "left_semi")
+            .select("return_id", "product_id", "state", "return_date",
+                    F.datediff(date_lit(as_of), F.col("return_date")).alias("age_days")))
+
+
+def agreed_keys(products: DataFrame, column: str, name: str) -> DataFrame:
+    """``product_id`` and the grouping key of ``column`` as ``name``: null unless all rows of the product agree on one."""
+    key = category_key(column)
+    return products.groupBy("product_id").agg(
+        F.when((F.min(key) == F.max(key)) & (F.count(key) == F.count(F.lit(1))), F.min(key)).alias(name))
+
+
+def open_shelf_aging(products: DataFrame, returns: DataFrame, statuses: DataFrame,
+                     as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Items still on the shelf at the cut-off, by normalised category and age bucket."""
+    counted = open_items(returns, statuses, as_of).groupBy(
+        "product_id", _bucket(F.col("age_days"), SHELF_AGE_BUCKETS).alias("age_bucket")).agg(
         F.count(F.lit(1)).alias("n_items"), F.min("return_date").alias("oldest_return_date"))
-    return counted.join(keyed, "product_id", "left").groupBy("category_key", "age_bucket").agg(
+    return counted.join(agreed_keys(products, "category", "category_key"), "product_id", "left").groupBy("category_key", "age_bucket").agg(
         F.sum("n_items").alias("n_items"), F.min("oldest_return_date").alias("oldest_return_date"))
 
 
+def overdue_items(items: DataFrame, report: DataFrame, key: str) -> DataFrame:
+    """Items older than the median time to sale of their group, candidates for a markdown.
+
+    ``items`` come from ``open_items`` with the grouping column ``key``, ``report`` is the
+    Kaplan-Meier report by ``key``. ``share_unsold`` is the group's survival at the item's
+    age, or at the nearest lower age of the report. Groups that never fall to half have no median.
+
+    The curve is read once per group and age that occurs, so the windows hold ages, not items.
+    """
+    asked = items.select(key, "age_days").distinct().select("*", F.lit(None).cast("double").alias("survival"), F.lit(True).alias("asked"))
+    curve = report.select(key, F.col("aging_days").alias("age_days"), "survival", F.lit(False).alias("asked"))
+    group = Window.partitionBy(key)
+    until = group.orderBy("age_days").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    limits = asked.unionByName(curve).select(
+        F.col(key).alias("_key"), F.col("age_days").alias("_age"), "asked",
+        F.min(F.when(F.col("survival") <= 0.5, F.col("age_days"))).over(group).alias("median_days"),
+        F.last("survival", ignorenulls=True).over(until).alias("share_unsold"),
+    ).filter("asked AND _age > median_days")
+    return items.join(limits, items[key].eqNullSafe(limits["_key"]) & (items["age_days"] == limits["_age"])).select(
+        "return_id", "product_id", "state", key, "return_date", "age_days", "median_days", "share_unsold")
+
+
 def daily_shelf_census(subjects: DataFrame, calendar: DataFrame) -> DataFrame:
     """Subjects on the shelf on each calendar day of the panel, and those sold that day.
 

@@ -9,6 +9,8 @@ which go to a fresh folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from shelflife.operators import bootstrap as boot
 from shelflife.operators import classifier
 from shelflife.operators import comparison as cmp
 from shelflife.operators import estimators as est
+from shelflife.operators import forecast
 from shelflife.operators import models
 from shelflife.operators import quality as qa
 from shelflife.operators import risk
@@ -356,7 +359,24 @@ def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 def open_shelf_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return sm.open_shelf_aging(
-        tb.typed_products(raw.products), tb.typed_returns(raw.returns), tb.typed_statuses(raw.statuses))
+        raw.products, tb.typed_returns(raw.returns), tb.screen_statuses(raw.statuses))
+
+
+def overdue_shelf_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open items on the shelf for longer than the median time to sale of their sub-category."""
+    raw = _raw(spark, source_dir)
+    keys = sm.agreed_keys(raw.products, "sub_category", "sub_category_key")
+    items = sm.open_items(tb.typed_returns(raw.returns), tb.screen_statuses(raw.statuses)).join(keys, "product_id", "left")
+    return sm.overdue_items(items, km_report_by_sub_category(spark, source_dir), "sub_category_key")
+
+
+def sales_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales expected and made within 30 days after each month end, per category.
+
+    Sales are complete up to the cut-off of the analysis.
+    """
+    spells = _spells(spark, source_dir).withColumn("category_key", category_key("category"))
+    return forecast.backtest_sales(spells, "category_key", forecast.month_ends(dt.date(2023, 12, 31), sp.AS_OF), known_until=sp.AS_OF)
 
 
 def daily_shelf_census(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,6 +426,11 @@ def status_as_of_time(spark: SparkSession, source_dir: str) -> DataFrame:
         *st.CURRENT_COLUMNS)
 
 
+def return_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status a return has had, with the time it began and ended."""
+    return st.status_history(tb.screen_statuses(tb.read_raw(spark, source_dir, tb.STATUSES)), _typed_feed(spark, source_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 def repeat_return_products(spark: SparkSession, source_dir: str) -> DataFrame:

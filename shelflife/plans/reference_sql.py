@@ -441,6 +441,57 @@ SELECT k.category_key,
        CAST(count(*) AS BIGINT) AS n_items, min(i.return_date) AS oldest_return_date
 FROM items i LEFT JOIN keys k ON i.product_id = k.product_id GROUP BY ALL"""
 
+OVERDUE_SHELF_ITEMS_SQL = KM_REPORT_BY_SUB_CATEGORY_SQL.split("\nSELECT g AS")[0] + f""",
+items AS (
+  SELECT r.*, date_diff('day', r.return_date, DATE '2024-09-30') AS age_days FROM typed_returns r
+  WHERE r.return_date <= DATE '2024-09-30'
+    AND (SELECT count(*) = count(*) FILTER (WHERE s.status = 'Open') AND count(*) > 0
+         FROM typed_statuses s WHERE s.return_id = r.return_id)
+),
+keys AS (
+  SELECT product_id, CASE WHEN count(DISTINCT coalesce({_CATEGORY_KEY.replace('{c}', 'sub_category')}, '<null>')) = 1
+                          THEN any_value({_CATEGORY_KEY.replace('{c}', 'sub_category')}) END AS sub_category_key
+  FROM typed_products GROUP BY product_id
+),
+medians AS (SELECT g, min(aging_days) AS median_days FROM report WHERE survival <= 0.5 GROUP BY g)
+SELECT i.return_id, i.product_id, i.state, k.sub_category_key, i.return_date, CAST(i.age_days AS INTEGER) AS age_days,
+       CAST(m.median_days AS INTEGER) AS median_days, arg_max(r.survival, r.aging_days) AS share_unsold
+FROM items i LEFT JOIN keys k ON i.product_id = k.product_id
+JOIN medians m ON m.g IS NOT DISTINCT FROM k.sub_category_key AND i.age_days > m.median_days
+JOIN report r ON r.g IS NOT DISTINCT FROM k.sub_category_key AND r.aging_days <= i.age_days
+GROUP BY ALL"""
+
+SALES_FORECAST_BACKTEST_SQL = "WITH" + PANEL_CTES + f""",
+cut_offs AS (
+  SELECT last_day(CAST(m AS DATE)) AS cut_off
+  FROM (SELECT unnest(generate_series(DATE '2023-12-01', DATE '2024-09-01', INTERVAL 1 MONTH)) AS m)
+),
+stood AS (
+  SELECT c.cut_off, {_CATEGORY_KEY.replace('{c}', 'category')} AS g, w.status = 'sold' AND w.end_date <= c.cut_off AS sold,
+         date_diff('day', w.return_date, CASE WHEN w.status = 'sold' AND w.end_date <= c.cut_off THEN w.end_date ELSE c.cut_off END) AS age,
+         coalesce(w.status = 'sold' AND w.completion_date <= c.cut_off + 30, FALSE) AS soon
+  FROM windowed w JOIN cut_offs c ON w.return_date <= c.cut_off
+  WHERE w.status IN ('sold', 'inshelf') AND w.return_date <= w.end_date
+),
+hazards AS (
+  SELECT a.cut_off, a.g, a.age, 1 - a.d / (SELECT count(*) FROM stood s
+         WHERE s.cut_off = a.cut_off AND s.g IS NOT DISTINCT FROM a.g AND s.age >= a.age)::DOUBLE AS stays
+  FROM (SELECT cut_off, g, age, count(*) AS d FROM stood WHERE sold GROUP BY ALL) a
+),
+shelf AS (SELECT cut_off, g, age, count(*) AS n FROM stood WHERE NOT sold GROUP BY ALL),
+expected AS (
+  SELECT cut_off, g, sum(n * (1 - p)) AS sales FROM (
+    SELECT s.cut_off, s.g, s.age, s.n, coalesce(product(h.stays), 1) AS p
+    FROM shelf s LEFT JOIN hazards h ON h.cut_off = s.cut_off AND h.g IS NOT DISTINCT FROM s.g AND h.age > s.age AND h.age <= s.age + 30
+    GROUP BY ALL)
+  GROUP BY ALL
+)
+SELECT t.cut_off, t.g AS category_key, count(*) FILTER (WHERE NOT t.sold) AS n_on_shelf,
+       coalesce(any_value(e.sales), 0.0) AS expected_sales,
+       CASE WHEN t.cut_off < DATE '2024-09-30' THEN count(*) FILTER (WHERE NOT t.sold AND t.soon) END AS actual_sales
+FROM stood t LEFT JOIN expected e ON e.cut_off = t.cut_off AND e.g IS NOT DISTINCT FROM t.g
+GROUP BY t.cut_off, t.g"""
+
 DAILY_SHELF_CENSUS_SQL = "WITH" + PANEL_CTES + """
 SELECT cal_day, CAST(count(*) AS BIGINT) AS n_on_shelf,
        CAST(count(*) FILTER (WHERE status = 'sold' AND completion_date = cal_day) AS BIGINT) AS n_sold_today
@@ -486,6 +537,23 @@ STATUS_SNAPSHOT_MERGE_SQL = _current_status()
 STATUS_AS_OF_TIME_SQL = _current_status("updated_at <= TIMESTAMPTZ '2024-11-30 23:59:59.999999+00'")
 
 
+RETURN_STATUS_HISTORY_SQL = "WITH" + _STATUS_CTES + """,
+picked AS (
+  SELECT * FROM candidates QUALIFY 1 = row_number() OVER (
+    PARTITION BY return_id, updated_at
+    ORDER BY source_rank DESC, update_id DESC NULLS LAST, status DESC NULLS LAST, completion_date DESC NULLS LAST)
+),
+begun AS (
+  SELECT * FROM picked
+  WINDOW w AS (PARTITION BY return_id ORDER BY updated_at)
+  QUALIFY row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w
+       OR completion_date IS DISTINCT FROM lag(completion_date) OVER w
+)
+SELECT return_id, status, completion_date, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+       lead(updated_at) OVER w IS NULL AS is_current
+FROM begun WINDOW w AS (PARTITION BY return_id ORDER BY updated_at)"""
+
+
 # ---------------------------------------------------------------- data quality
 
 REPEAT_RETURN_PRODUCTS_SQL = "WITH" + TYPED_CTES + """
