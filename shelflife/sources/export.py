@@ -37,9 +37,9 @@ def write_report(report: DataFrame, path: str) -> None:
     partitions in order into a single writer task. Reports are aggregated
     tables (one row per age or bin and group), so one task suffices. Doubles
     are written in their shortest exact form, infinities as ``Infinity``,
-    nulls as empty fields.
+    nulls as empty fields. Fails if ``path`` exists.
     """
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    report.coalesce(1).write.option("header", True).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
