@@ -51,8 +51,9 @@ class WordIds(dict):
         elif part.isalpha() and max(part) < "İ":
             # Letters of western languages: one word, whose normal form is its lower case.
             lower = part.lower()
-            ids = self[lower] if lower != part else self._packed(
-                t.id for t in self.tokenizer.model.tokenize(self.bytes_as_letters.pre_tokenize_str(part)[0][0]))
+            # ASCII letters stand for their own bytes.
+            ids = self[lower] if lower != part else self._packed(t.id for t in self.tokenizer.model.tokenize(
+                part if part.isascii() else self.bytes_as_letters.pre_tokenize_str(part)[0][0]))
         else:
             ids = self._packed(self.tokenizer.encode(part, add_special_tokens=False).ids)
         self[part] = ids
