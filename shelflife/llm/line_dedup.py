@@ -1,12 +1,13 @@
-"""Removal of line runs that repeat across a corpus.
-
-The corpus is one sequence of lines, in the order of documents and lines. A suffix array
-over it is built by prefix doubling: each round ranks the runs of twice as many lines by the
-pairs of ranks of their halves, and keeps only places whose run occurs again. Two ranks that
-overlap name a run of any length, so the places that begin with the same run, an interval of
-the suffix array with that common prefix, are found by grouping. The first place of an
-interval is the original and the others are copies. Doubling ends when the ranks cover the
-longest run that is needed to reach the word limit; longer repeats are unions of such runs.
+"""Removal of passages that repeat across a corpus.
+
+Texts are cut into pieces at the ends of lines and sentences, so that a passage is found
+whatever stands around it in its line. The corpus is one sequence of pieces, in the order of
+documents and places. A suffix array over it is built by prefix doubling: each round ranks the
+runs of twice as many pieces by the pairs of ranks of their halves, and keeps only places whose
+run occurs again. Two ranks that overlap name a run of any length, so the places that begin with
+the same run, an interval of the suffix array with that common prefix, are found by grouping. The
+first place of an interval is the original and the others are copies. Doubling ends when the ranks
+cover the longest run that is needed to reach the word limit; longer repeats are unions of such runs.
 """
 
 from __future__ import annotations
@@ -23,21 +24,32 @@ from shelflife.llm.storage import small_batches, stored, text_chunks
 from shelflife.llm.words import Texts
 
 
+_MARK = np.isin(np.arange(256), list(b".!?"))
+_CLOSING = np.isin(np.arange(256), list(b"\"')]"))
+
+
 def first_number(text: bytes) -> int:
-    """The number of a text's first line: far apart for different texts, which may share a ``doc_id``."""
+    """The number of a text's first piece: far apart for different texts, which may share a ``doc_id``."""
     return crc32(text) << 31
 
 
-def _filled_lines(found: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, text number and words of each line that has a word."""
-    starts, ends, owner = found.lines()
-    words = np.diff(np.searchsorted(found.word_starts, np.append(starts, len(found.raw))))
-    filled = words > 0
-    return starts[filled], ends[filled], owner[filled], words[filled]
+def _pieces(found: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, text number and words of each piece, without the white space around it.
+
+    A piece ends with its line, or with a word that ends in a full stop, question or exclamation
+    mark, also before a closing quote or bracket.
+    """
+    starts, ends, raw = found.word_starts, found.word_ends, found.raw
+    line = np.searchsorted(np.flatnonzero(raw == 10), starts)
+    closed = _MARK[raw[ends - 1]] | (_CLOSING[raw[ends - 1]] & _MARK[raw[ends - 2]])
+    last = np.flatnonzero(closed | (np.diff(line, append=-1) != 0))
+    first = np.concatenate(([0], last[:-1] + 1)) if len(last) else last
+    owner = np.searchsorted(found.ends, starts[first], side="right")
+    return starts[first], ends[last], owner, last + 1 - first
 
 
 def _run_lengths(owner: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest lines from each line on, and up to it, that hold ``min_words`` words; 0 where its text has too few."""
+    """Fewest pieces from each one on, and up to it, that hold ``min_words`` words; 0 where its text has too few."""
     total = np.concatenate(([0], np.cumsum(words)))
     at = np.arange(len(words))
     first, last = np.searchsorted(owner, owner), np.searchsorted(owner, owner, side="right")
@@ -46,39 +58,39 @@ def _run_lengths(owner: np.ndarray, words: np.ndarray, min_words: int) -> tuple[
     return np.where(end <= last, end - at, 0), np.where(start >= first, at + 1 - start, 0)
 
 
-def corpus_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, line, rank`` (names the line's text) and ``onward, back`` of every line with words.
+def corpus_pieces(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, piece, rank`` (names the piece's text) and ``onward, back`` of every piece.
 
-    Lines are numbered from `first_number` on. The last two are run lengths as `_run_lengths` gives them.
+    Pieces are numbered from `first_number` on. The last two are run lengths as `_run_lengths` gives them.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches, "text"):
             found = Texts(texts)
-            starts, ends, owner, words = _filled_lines(found)
+            starts, ends, owner, words = _pieces(found)
             onward, back = _run_lengths(owner, words, min_words)
             numbers = np.fromiter(map(first_number, texts), np.int64, len(texts))
-            line = np.arange(len(owner)) - np.searchsorted(owner, owner) + numbers[owner]
+            piece = np.arange(len(owner)) - np.searchsorted(owner, owner) + numbers[owner]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(owner)), *map(pa.array, (
-                    line, found.span_hashes(starts, ends).view(np.int64), onward, back))],
-                names=["doc_id", "line", "rank", "onward", "back"])
+                    piece, found.span_hashes(starts, ends).view(np.int64), onward, back))],
+                names=["doc_id", "piece", "rank", "onward", "back"])
 
     with small_batches(docs.sparkSession):
-        return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line long, rank long, onward long, back long")
+        return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece long, rank long, onward long, back long")
 
 
-def doubled_ranks(lines: DataFrame, longest: int) -> DataFrame:
-    """``doc_id, line, level, rank``: the order of the run of ``2 ** level`` lines there among all that occur twice.
+def doubled_ranks(pieces: DataFrame, longest: int) -> DataFrame:
+    """``doc_id, piece, level, rank``: the order of the run of ``2 ** level`` pieces there among all that occur twice.
 
-    ``lines`` holds the lines that occur twice, with ``rank`` giving any order of their texts.
+    ``pieces`` holds the pieces that occur twice, with ``rank`` giving any order of their texts.
     """
-    level, ranks = 0, lines.select("doc_id", "line", F.lit(0).alias("level"), "rank")
+    level, ranks = 0, pieces.select("doc_id", "piece", F.lit(0).alias("level"), "rank")
     levels = ranks
     while 2 ** (level + 1) <= longest:
         half = 2**level
-        ahead = Window.partitionBy("doc_id").orderBy("line").rangeBetween(half, half)
-        pairs = stored(ranks.select("doc_id", "line", "rank", F.max("rank").over(ahead).alias("next")).where("next is not null"), "rank-pairs")
+        ahead = Window.partitionBy("doc_id").orderBy("piece").rangeBetween(half, half)
+        pairs = stored(ranks.select("doc_id", "piece", "rank", F.max("rank").over(ahead).alias("next")).where("next is not null"), "rank-pairs")
         twice = pairs.groupBy("rank", "next").agg(F.count("*").alias("n")).where("n > 1")
         # Ids grow with the sorted order of pairs, over all partitions.
         order = stored(twice.orderBy("rank", "next").select("rank", "next", F.monotonically_increasing_id().alias("order")), "pair-order")
@@ -86,67 +98,85 @@ def doubled_ranks(lines: DataFrame, longest: int) -> DataFrame:
             break
         level += 1
         ranks = stored(pairs.join(order, ["rank", "next"]).select(
-            "doc_id", "line", F.lit(level).alias("level"), F.col("order").alias("rank")), "doubled-ranks")
+            "doc_id", "piece", F.lit(level).alias("level"), F.col("order").alias("rank")), "doubled-ranks")
         levels = levels.union(ranks)
     return levels
 
 
 def copied_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, runs``: the runs (``line, n``) of each document that stand earlier in the corpus."""
-    lines = stored(corpus_lines(docs, min_words), "corpus-lines")
-    twice = stored(lines.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "repeated-lines")
-    lines = stored(lines.join(twice, "rank"), "lines-seen-twice")
-    runs = lines.where("onward > 0").select("doc_id", "line", F.col("onward").alias("n")).union(
-        lines.where("back > 0").select("doc_id", F.col("line") - F.col("back") + 1, "back")).distinct()
-    # A line with words has one at least, so no run needs more lines than words.
-    ranks = doubled_ranks(lines, min_words)
+    """``doc_id, runs``: the runs (``piece, n``) of each document that stand earlier in the corpus."""
+    pieces = stored(corpus_pieces(docs, min_words), "corpus-pieces")
+    twice = stored(pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "repeated-pieces")
+    pieces = stored(pieces.join(twice, "rank"), "pieces-seen-twice")
+    runs = pieces.where("onward > 0").select("doc_id", "piece", F.col("onward").alias("n")).union(
+        pieces.where("back > 0").select("doc_id", F.col("piece") - F.col("back") + 1, "back")).distinct()
+    # A piece has one word at least, so no run needs more pieces than words.
+    ranks = doubled_ranks(pieces, min_words)
     # Two runs of the largest power of two that fits cover a run of any length.
     runs = runs.withColumn("level", F.length(F.bin("n")) - 1).withColumn(
-        "last", F.col("line") + F.col("n") - F.pow(F.lit(2), "level").cast("long"))
-    named = stored(runs.join(ranks.withColumnRenamed("rank", "head"), ["doc_id", "line", "level"]).join(
-        ranks.select("doc_id", F.col("line").alias("last"), "level", F.col("rank").alias("tail")), ["doc_id", "last", "level"]).select(
-        "doc_id", "line", "n", "head", "tail"), "named-runs")
+        "last", F.col("piece") + F.col("n") - F.pow(F.lit(2), "level").cast("long"))
+    named = stored(runs.join(ranks.withColumnRenamed("rank", "head"), ["doc_id", "piece", "level"]).join(
+        ranks.select("doc_id", F.col("piece").alias("last"), "level", F.col("rank").alias("tail")), ["doc_id", "last", "level"]).select(
+        "doc_id", "piece", "n", "head", "tail"), "named-runs")
     intervals = stored(named.groupBy("n", "head", "tail").agg(
-        F.min(F.struct("doc_id", "line")).alias("original"), F.count("*").alias("places")).where("places > 1"), "prefix-intervals")
-    copies = named.join(intervals, ["n", "head", "tail"]).where(F.struct("doc_id", "line") > F.col("original"))
-    return copies.groupBy("doc_id").agg(F.collect_set(F.struct("line", "n")).alias("runs"))
+        F.min(F.struct("doc_id", "piece")).alias("original"), F.count("*").alias("places")).where("places > 1"), "prefix-intervals")
+    copies = named.join(intervals, ["n", "head", "tail"]).where(F.struct("doc_id", "piece") > F.col("original"))
+    return copies.groupBy("doc_id").agg(F.collect_set(F.struct("piece", "n")).alias("runs"))
 
 
-def without_runs(text: bytes, runs: list[dict]) -> tuple[bytes, int]:
-    """The text without the lines of its runs, and how many went; empty lines inside a run go with it.
+def _without_pieces(text: bytes, starts: list[int], gone: list[bool]) -> tuple[bytes, int]:
+    """``text`` without the pieces that are gone, and how many of its lines lost words.
 
-    Runs of other texts with the same ``doc_id`` are passed over.
+    Lines of which nothing is left go, and so do empty lines between pieces that are gone.
     """
-    lines, first = text.split(b"\n"), first_number(text)
-    filled = [i for i, line in enumerate(lines) if line.split()]
-    change = np.zeros(len(filled) + 1, np.int64)
-    for run in runs:
-        start = run["line"] - first
-        if 0 <= start < len(filled):
-            change[start] += 1
-            change[start + run["n"]] -= 1
-    gone = (np.cumsum(change)[:-1] > 0).tolist()
-    kept, removed, inside = [], 0, False
-    at = 0
-    for i, line in enumerate(lines):
-        if at < len(filled) and i == filled[at]:
-            inside, at = gone[at], at + 1
-            removed += inside
-            if not inside:
+    kept, changed, at, place = [], 0, 0, 0
+    for line in text.split(b"\n"):
+        first, end = at, place + len(line)
+        while at < len(starts) and starts[at] < end:
+            at += 1
+        if first == at:
+            if not (0 < at < len(gone) and gone[at - 1] and gone[at]):
                 kept.append(line)
-        elif not (inside and at < len(filled) and gone[at]):
+        elif not any(gone[first:at]):
             kept.append(line)
-    return b"\n".join(kept), removed
+        else:
+            changed += 1
+            borders = [place, *starts[first + 1:at], end]
+            left = b"".join(text[a:b] for a, b, lost in zip(borders, borders[1:], gone[first:at], strict=False) if not lost)
+            if left:
+                kept.append(left.rstrip() if gone[at - 1] else left)
+        place = end + 1
+    return b"\n".join(kept), changed
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 40) -> DataFrame:
-    """Delete later copies of repeated line runs from the texts of ``docs`` (``doc_id, text`` and any others).
+def without_runs(texts: list[bytes], runs: list[list[dict]]) -> Iterator[tuple[bytes, int]]:
+    """Each text without its runs, and how many of its lines lost words.
 
-    A run of whole lines with ``min_words`` words or more is kept where it first stands, by ``doc_id``
-    and line, and deleted everywhere else, also within one document. Returns all columns of ``docs``,
-    with ``text`` changed, and ``removed_lines``. Lines are compared exactly, lines without words are
-    passed over, null texts stay null and a text of which all was copied becomes empty. Equal rows
-    count as one place and do not displace each other; different texts with the same ``doc_id`` do.
+    Runs of other texts with the same ``doc_id`` are passed over.
+    """
+    found = Texts(texts)
+    starts, _, owner, _ = _pieces(found)
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
+    for text, own, offset, first, last in zip(texts, runs, found.starts, bounds, bounds[1:], strict=False):
+        number = first_number(text)
+        change = np.zeros(last - first + 1, np.int64)
+        for run in own:
+            start = run["piece"] - number
+            if 0 <= start < last - first:
+                change[start] += 1
+                change[start + run["n"]] -= 1
+        yield _without_pieces(text, (starts[first:last] - offset).tolist(), (np.cumsum(change)[:-1] > 0).tolist())
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = 40) -> DataFrame:
+    """Delete later copies of repeated passages from the texts of ``docs`` (``doc_id, text`` and any others).
+
+    A run of whole sentences or lines with ``min_words`` words or more is kept where it first stands, by
+    ``doc_id`` and place, and deleted everywhere else, also within a line or one document. Returns all
+    columns of ``docs``, with ``text`` changed, and ``removed_lines``, the number of lines that lost words.
+    Sentences are compared exactly, lines without words are passed over, null texts stay null and a text
+    of which all was copied becomes empty. Equal rows count as one place and do not displace each other;
+    different texts with the same ``doc_id`` do.
     """
     names = [c for c in docs.columns if c != "removed_lines"]
     joined = docs.select(*names).join(copied_runs(docs, min_words).withColumnRenamed("runs", "removed_lines"), "doc_id", "left").select(
@@ -154,14 +184,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 40) -> DataFrame:
     schema = docs.select(*names, F.lit(0).cast("long").alias("removed_lines")).schema
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = batch.column("removed_lines").to_pylist()
-            texts, counts = batch.column("text").to_pylist(), [0] * len(runs)
-            for i, own in enumerate(runs):
-                if own and texts[i] is not None:
-                    text, counts[i] = without_runs(texts[i].encode(), own)
-                    texts[i] = text.decode()
-            columns = {c: batch.column(c) for c in names} | {"text": pa.array(texts, pa.string()), "removed_lines": pa.array(counts, pa.int64())}
+        for part, old in text_chunks(batches, "text"):
+            runs = part.column("removed_lines").to_pylist()
+            texts, counts = part.column("text").to_pylist(), [0] * len(runs)
+            changed = [i for i, own in enumerate(runs) if own and old[i]]
+            for i, (text, n) in zip(changed, without_runs([old[i] for i in changed], [runs[i] for i in changed]), strict=True):
+                texts[i], counts[i] = text.decode(), n
+            columns = {c: part.column(c) for c in names} | {"text": pa.array(texts, pa.string()), "removed_lines": pa.array(counts, pa.int64())}
             yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
     with small_batches(docs.sparkSession):

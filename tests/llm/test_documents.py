@@ -90,6 +90,14 @@ def test_repeated_runs_are_removed_once(spark):
     assert found[5].text is None and found[0].text == texts[0] and found[0].n == "x"
 
 
+def test_passages_inside_lines_are_removed_once(spark):
+    passage = " ".join(sentence(k, 20) for k in range(10, 13))
+    before, after, last = (sentence(k, 15) for k in range(20, 23))
+    texts = [f"{sentence(1, 30)} {passage} {sentence(2, 9)}\n{last}", f"{before}  {passage} {after}\n\n{last}", f"(an end.) {passage}\n{last} x", passage]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: (texts[0], 0), 1: (f"{before}  {after}\n\n{last}", 1), 2: (f"(an end.)\n{last} x", 1), 3: ("", 1)}
+
+
 def test_different_texts_with_one_id_are_separate_places(spark):
     a, b, c = (sentence(k, 50) for k in range(3))
     rows = [(0, f"{a}\n{b}"), (1, f"{c}\n{a}\nown line"), (1, "short"), (1, b), (2, c), (2, c), (2, None)]
