@@ -24,6 +24,9 @@ from shelflife.llm.storage import small_batches, stored, text_chunks
 from shelflife.llm.words import Texts
 
 
+#: Short stock lines and licence lines, also two of them in a row, repeat by chance in texts that are otherwise
+#: different; runs of so many words hardly do.
+MIN_WORDS = 25
 _MARK = np.isin(np.arange(256), list(b".!?"))
 _CLOSING = np.isin(np.arange(256), list(b"\"')]"))
 
@@ -168,7 +171,7 @@ def without_runs(texts: list[bytes], runs: list[list[dict]]) -> Iterator[tuple[b
         yield _without_pieces(text, (starts[first:last] - offset).tolist(), (np.cumsum(change)[:-1] > 0).tolist())
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 40) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete later copies of repeated passages from the texts of ``docs`` (``doc_id, text`` and any others).
 
     A run of whole sentences or lines with ``min_words`` words or more is kept where it first stands, by

@@ -98,6 +98,14 @@ def test_passages_inside_lines_are_removed_once(spark):
     assert found == {0: (texts[0], 0), 1: (f"{before}  {after}\n\n{last}", 1), 2: (f"(an end.)\n{last} x", 1), 3: ("", 1)}
 
 
+def test_short_passages_go_and_licence_lines_stay(spark):
+    passage, stock = sentence(5, 26), sentence(6, 9)
+    licence = f"{stock}\nThis work is licensed under the GNU General Public License, version 3."
+    texts = [f"{sentence(k, 30)}\n{passage}\n{sentence(k + 10, 30)}\n{licence}" for k in range(20, 23)]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0]} | {k: texts[k].replace(passage + "\n", "") for k in (1, 2)}
+
+
 def test_different_texts_with_one_id_are_separate_places(spark):
     a, b, c = (sentence(k, 50) for k in range(3))
     rows = [(0, f"{a}\n{b}"), (1, f"{c}\n{a}\nown line"), (1, "short"), (1, b), (2, c), (2, c), (2, None)]
