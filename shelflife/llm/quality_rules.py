@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from shelflife.llm.storage import small_batches, stored, text_chunks
 from shelflife.llm.words import Texts, mixed, windows
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_echoes")
 WINDOW = 8
 #: Spread that counts as noise in each entry of `vector`, so that an entry which is the same in nearly all texts
 #: does not turn a trifle into an outlier.
-NOISE = (0.05, 0.04, 0.15, 0.12, 0.04, 0.025)
+NOISE = (0.05, 0.04, 0.15, 0.12, 0.04, 0.025, 0.05)
 CENTRAL_SHARE = 0.75
 
 
@@ -42,7 +42,9 @@ def text_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
     _, firsts = np.unique(line_names, return_index=True)
     n_filled = np.bincount(line_owner[filled], minlength=n_texts)
 
-    runs = windows(found.word_hashes(), WINDOW)
+    names = found.word_hashes()
+    echoes = (names[1:] == names[:-1]) & (owner[1:] == owner[:-1])
+    runs = windows(names, WINDOW)
     inside = owner[:len(runs)] == owner[WINDOW - 1:]
     at = np.flatnonzero(inside)
     _, group, sizes = np.unique(mixed(runs[at] + owner[at].astype(np.uint64)), return_inverse=True, return_counts=True)
@@ -59,6 +61,7 @@ def text_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
         "n_upper": found.per_text((raw >= 65) & (raw <= 90)),
         "n_marks": found.per_text(((raw > 32) & (raw < 48)) | ((raw > 57) & (raw < 65))
                                   | ((raw > 90) & (raw < 97)) | ((raw > 122) & (raw < 127))),
+        "n_echoes": np.bincount(owner[1:][echoes], minlength=n_texts),  # words equal to the one before them
     }
 
 
@@ -87,6 +90,7 @@ def vector() -> list[Column]:
         F.sqrt(F.col("n_repeat_words") / words),
         F.sqrt(F.col("n_upper") / chars),
         F.sqrt(F.col("n_marks") / chars),
+        F.sqrt(F.col("n_echoes") / words),
     ]
 
 
@@ -97,8 +101,10 @@ def _squared_distance(n: int) -> Column:
 
 
 def _chi2_share(x: float, freedom: int) -> float:
-    """Share of a chi-square distribution below ``x``, for even degrees of freedom."""
-    return 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(freedom // 2))
+    """Share of a chi-square distribution below ``x``."""
+    odd = freedom % 2 / 2
+    return (math.erf(math.sqrt(x / 2)) if odd else 1) - math.exp(-x / 2) * sum(
+        (x / 2) ** (i + odd) / math.gamma(i + odd + 1) for i in range(freedom // 2))
 
 
 def _central_correction(n: int, share: float = CENTRAL_SHARE) -> float:

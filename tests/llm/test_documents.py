@@ -68,6 +68,14 @@ def test_outliers_among_peers_are_rejected(spark):
     assert {r.doc_id for r in judge_documents(docs).where("not kept").collect()} == set(junk)
 
 
+def test_words_said_several_times_in_a_row_are_rejected(spark):
+    # Made-up junk: each word of a plain sentence three times, so that no window of eight words repeats.
+    junk = {k: " ".join(w for w in sentence(900 + k, 25).split() for _ in range(3)) for k in (150, 200)}
+    found = judge_documents(documents(spark, [junk.get(i, sentence(i, 40 + i % 90)) for i in range(400)])).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(junk)
+    assert {r.n_echoes >= 50 and not r.base_failed for r in found if r.doc_id in junk} == {True}
+
+
 def direct_line_removal(texts, min_words):
     """Every run of lines with enough words, by comparing all of them."""
     lines = {i: [x for x in (t or "").split("\n") if WORD.search(x)] for i, t in enumerate(texts)}
