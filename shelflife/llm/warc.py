@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 
 from shelflife.llm.storage import small_batches, text_chunks
 
-_HIDDEN = "script|style|noscript|template|head|svg"
+# The head is not among them: its end tag may be left out, and of what it holds only these have text.
+_HIDDEN = "script|style|noscript|template|title|svg"
 _BREAKING = frozenset("address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
                       "hr li main nav ol p pre section table td th tr ul".split())
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|</?([a-z][a-z0-9]*)[^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|</?([a-z][a-z0-9]*)[^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 _LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 

@@ -49,6 +49,12 @@ def test_page_text():
     assert plain_text("1 < 2 <<<< <" + "<" * 50_000) and plain_text("<script>" * 20_000) == ""
 
 
+def test_hidden_elements_without_end_tags_hide_no_text():
+    assert plain_text("<html><head><meta charset=utf-8><title>t</title><script>'<p>'</script><body><p>seen</p>") == "seen"
+    assert plain_text("<head><title>t</title><p>seen") == "seen"
+    assert plain_text("<p>a<svg class='icon' />b</p><svg><text>c</text></svg>d") == "ab\nd"
+
+
 def test_records_refer_to_their_response(spark):
     body = "<p>Grüße</p><a href='/x?a=1&amp;b=2'>l</a>".encode("latin-1")
     packed = zlib.compress(body)
