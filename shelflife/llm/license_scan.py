@@ -23,7 +23,7 @@ BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apa
 
 #: Label of each licence: its names as a regular expression over lower-case words, and words of which each name has one.
 LICENCES = {
-    "agpl-3": ("(?:gnu )?(?:agpl|affero general public license)(?: v| version )? ?3(?: 0)?", "agpl agplv3 affero"),
+    "agpl-3": ("(?:gnu )?(?:agpl|affero general public license)(?: ?v| version)? ?3(?: 0)?", "agpl agpl3 agplv3 affero"),
     "apache-1": ("apache(?: software)?(?: license)? (?:v|version )?1(?: [01])?", "apache"),
     "apache-2": ("apache(?: software)?(?: license)? ?(?:v|version )?2(?: 0)?", "apache"),
     "artistic-2": ("artistic(?: license)? (?:version )?2(?: 0)?", "artistic"),
@@ -44,11 +44,11 @@ LICENCES = {
     "eupl": ("(?:eupl|european union public licen[cs]e)(?: v?1 [0-2])?", "eupl european"),
     "gfdl": ("(?:gfdl|gnu free documentation license)(?: 1 [1-3])?", "gfdl gnu"),
     "gpl": ("(?:gnu )?(?:gpl|general public license)", "gpl general"),
-    "gpl-2": ("(?:gnu )?(?:gpl|general public license)(?: v| version)? ?2(?: 0)?", "gpl gplv2 general"),
-    "gpl-3": ("(?:gnu )?(?:gpl|general public license)(?: v| version)? ?3(?: 0)?", "gpl gplv3 general"),
+    "gpl-2": ("(?:gnu )?(?:gpl|general public license)(?: ?v| version)? ?2(?: 0)?", "gpl gpl2 gplv2 general"),
+    "gpl-3": ("(?:gnu )?(?:gpl|general public license)(?: ?v| version)? ?3(?: 0)?", "gpl gpl3 gplv3 general"),
     "isc": ("isc(?: license)?", "isc"),
-    "lgpl-2": ("(?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: v| version)? ?2(?: [01])?", "lgpl lgplv2 lesser library"),
-    "lgpl-3": ("(?:gnu )?(?:lgpl|lesser general public license)(?: v| version)? ?3(?: 0)?", "lgpl lgplv3 lesser"),
+    "lgpl-2": ("(?:gnu )?(?:lgpl|(?:lesser|library) general public license)(?: ?v| version)? ?2(?: [01])?", "lgpl lgpl2 lgplv2 lesser library"),
+    "lgpl-3": ("(?:gnu )?(?:lgpl|lesser general public license)(?: ?v| version)? ?3(?: 0)?", "lgpl lgpl3 lgplv3 lesser"),
     "mit": ("(?:mit|expat)(?: x11)?(?: license)?", "mit expat"),
     "mpl-1": ("(?:mpl|mozilla public license)(?: version)? 1(?: [01])?", "mpl mozilla"),
     "mpl-2": ("(?:mpl|mozilla public license)(?: version)? 2(?: 0)?", "mpl mozilla"),
@@ -76,6 +76,30 @@ WORDINGS = (
     ("{} see (?:the )?licen[cs]e file", "license licence", 0.7),
 )
 
+_GRANT = "free software you can redistribute it and or modify it under the terms of the gnu {}general public license as published by the free software foundation(?: either)? version {}"
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+
+#: Wording of the licences themselves, which often stands without their names, and words that it cannot lack.
+TEXTS = (
+    ("bsd-3-clause", _BSD + " .{0,1500}?may be used to endorse or promote products derived from this software", "redistribution", "endorse"),
+    ("bsd-2-clause", _BSD, "redistribution", "binary"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+     "permission", "associated"),
+    ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying "
+              "documentation covered by this license", "permission", "accompanying"),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted",
+     "permission", "fee"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without "
+                   "a written agreement is hereby granted", "permission", "agreement"),
+    ("zlib", "the origin of this software must not be misrepresented", "misrepresented", "origin"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered", "domain"),
+    ("agpl-3", _GRANT.format("affero ", 3), "redistribute", "affero"),
+    ("lgpl-2", _GRANT.format("(?:lesser|library) ", 2), "redistribute", "lesser library"),
+    ("lgpl-3", _GRANT.format("lesser ", 3), "redistribute", "lesser"),
+    ("gpl-2", _GRANT.format("", 2), "redistribute", "gnu"),
+    ("gpl-3", _GRANT.format("", 3), "redistribute", "gnu"),
+)
+
 
 @dataclass(frozen=True)
 class Signature:
@@ -90,8 +114,9 @@ class Signature:
 
 @lru_cache(maxsize=1)
 def signatures() -> tuple[Signature, ...]:
-    """Every wording with every licence, the surer wordings first."""
-    found = []
+    """The texts of licences, then every wording with every licence, the surer wordings first."""
+    found = [Signature(rank, label, re.compile(rf"(?<= ){text}(?= )".encode()), tuple(frozenset(w.encode().split()) for w in words), 1.0)
+             for rank, (label, text, *words) in enumerate(TEXTS)]
     for wording, words, confidence in WORDINGS:
         for label, (name, names) in LICENCES.items():
             found.append(Signature(len(found), label, re.compile(rf"(?<= ){wording.format(name)}(?= )".encode()),

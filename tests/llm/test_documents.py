@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shelflife.llm.components import connected_components
-from shelflife.llm.license_scan import detect, scan_licences, signatures
+from shelflife.llm.license_scan import detect, scan, scan_licences, signatures
 from shelflife.llm.line_dedup import remove_repeated_lines
 from shelflife.llm.mixing import mix_documents, nearest_subset
 from shelflife.llm.near_dedup import near_duplicates
@@ -242,6 +242,19 @@ def test_licence_phrases_and_rules(spark):
     assert [rule.label for *_, rule in detect(line, set(line.split()))] == ["bsd-3-clause"]
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("Released under GPLv3.", "gpl-3"), ("Released under the GPLv2 license", "gpl-2"), ("licensed under LGPLv3", "lgpl-3"),
+    ("Licensed under AGPLv3", "agpl-3"), ("Licensed under the GNU Affero General Public License version 3", "agpl-3"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that", "bsd-2-clause"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that: 3. Neither the name "
+     "of X may be used to endorse or promote products derived from this software without", "bsd-3-clause"),
+    ("This is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+     "the Free Software Foundation, either version 3 of the License", "gpl-3"),
+])
+def test_joined_versions_and_licence_texts(text, label):
+    assert scan(text.encode(), {})[5] == label
+
+
 def test_classifier_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet"))
