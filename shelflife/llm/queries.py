@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflife.llm import (
     host_reputation,
+    lexical_search,
     license_scan,
     line_dedup,
     mixing,
@@ -14,8 +15,11 @@ from shelflife.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    repeated_text,
+    token_alignment,
     vector_search,
 )
+from shelflife.llm.storage import stored
 
 URL_RULES = [
     host_reputation.Rule("block", "net"),
@@ -82,3 +86,23 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences named in every document."""
     return license_scan.scan_licences(table(spark, source_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers group over every document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(table(spark, source_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return token_alignment.count_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens"))
+
+
+def text_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that stand elsewhere too, with a digest of the rest."""
+    found = repeated_text.remove_repeated_text(table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", F.expr("aggregate(removed.length, 0L, (n, x) -> n + x)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty best documents for the words of every benchmark item."""
+    return lexical_search.top_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
