@@ -13,6 +13,7 @@ task; its strings are counted by their hashes instead.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -115,31 +116,36 @@ def _scanned(ids: list[int], texts: list[bytes], length: int) -> list[np.ndarray
 
 
 _STRETCH = ["anchor", "text", "doc", "at", "n", "lead", "known"]
+_STRETCH_TYPES = "anchor long, text long, doc long, at long, n int, lead int, known boolean"
 
 
-def corpus_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """All stretches of ``docs`` (``doc, text``), a row each; ``known`` ones are repeated for sure.
+def _thinned(columns: list[np.ndarray]) -> pa.RecordBatch:
+    """Stretches with only the first of equal ones under its anchor.
 
-    Of equal stretches in one batch only the first keeps its anchor. The others are known and get
-    anchors of their own, so that a passage with many copies does not gather in one task.
+    The others are known to be repeated and get anchors of their own, so that a passage with
+    many copies does not gather in one task.
     """
+    order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
+    anchor, text, doc, at, n, lead = (c[order] for c in columns)
+    follows = np.concatenate(([False], (anchor[1:] == anchor[:-1]) & (text[1:] == text[:-1])))[:len(anchor)]
+    same_place = follows & np.concatenate(([False], (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])))[:len(anchor)]
+    anchor, text, doc, at, n, lead, follows = (c[~same_place] for c in (anchor, text, doc, at, n, lead, follows))
+    known = follows | np.append(follows[1:], False)[:len(follows)]
+    apart = mixed((at ^ (doc << 20)).view(np.uint64)).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [*map(pa.array, (np.where(follows, apart, anchor), text, doc, at)), pa.array(n, pa.int32()), pa.array(lead, pa.int32()), pa.array(known)], names=_STRETCH)
+
+
+def corpus_stretches(docs: DataFrame, length: int) -> DataFrame:
+    """All stretches of ``docs`` (``doc, text``), a row each; ``known`` ones are repeated for sure."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            columns = _scanned(batch.column("doc").to_pylist(), texts, length)
-            order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
-            anchor, text, doc, at, n, lead = (c[order] for c in columns)
-            follows = np.concatenate(([False], (anchor[1:] == anchor[:-1]) & (text[1:] == text[:-1])))[:len(anchor)]
-            same_place = np.concatenate(([False], (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])))[:len(anchor)] & follows
-            anchor, text, doc, at, n, lead, follows = (c[~same_place] for c in (anchor, text, doc, at, n, lead, follows))
-            known = follows | np.append(follows[1:], False)[:len(follows)]
-            apart = mixed((at ^ (doc << 20)).view(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (np.where(follows, apart, anchor), text, doc, at)), pa.array(n, pa.int32()), pa.array(lead, pa.int32()), pa.array(known)], names=_STRETCH)
+            yield _thinned(_scanned(batch.column("doc").to_pylist(), texts, length))
 
     with small_batches(docs.sparkSession):
-        return docs.mapInArrow(run, "anchor long, text long, doc long, at long, n int, lead int, known boolean")
+        return docs.mapInArrow(run, _STRETCH_TYPES)
 
 
 def _judged(rows: list[np.ndarray], first_text: int | None, follows: bool, last: bool) -> tuple[pa.RecordBatch, int, bool]:
@@ -186,23 +192,48 @@ def shared_stretches(found: DataFrame) -> DataFrame:
     return found.repartition("anchor").sortWithinPartitions(*order).mapInArrow(run, "doc long, at long, n int, lead int, anchor long, repeated boolean")
 
 
+def _by_document(rows: DataFrame, name: str) -> DataFrame:
+    """``doc`` and the other columns of all its rows: a table of 64-bit numbers in one binary column."""
+    fields = [c for c in rows.columns if c != "doc"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, len(fields) + 1), np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = np.concatenate((held, np.column_stack([c.to_numpy() for c in batch.columns])))
+            borders = np.flatnonzero(np.diff(held[:, 0]) != 0) + 1
+            # The rows of the last document may go on in the next batch.
+            ends = borders if batch is not None else np.append(borders, len(held)) if len(held) else borders
+            if len(ends):
+                done, held = held[:ends[-1]], held[ends[-1]:]
+                starts = np.append(0, ends)
+                yield pa.RecordBatch.from_arrays([pa.array(done[starts[:-1], 0]), pa.Array.from_buffers(pa.binary(), len(ends), [
+                    None, pa.py_buffer((starts * 8 * len(fields)).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(done[:, 1:]))])], names=["doc", name])
+
+    numbers = rows.select(*(F.col(c).cast("long") for c in ("doc", *fields)))
+    return numbers.repartition("doc").sortWithinPartitions("doc").mapInArrow(run, f"doc long, {name} binary")
+
+
 def _with_bytes(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Add the ``bytes`` of stretches (``doc, at, n`` and others)."""
-    fields = ["at", *(c for c in wanted.columns if c not in ("doc", "at"))]
-    schema = wanted.select("doc", *fields, F.lit(b"").alias("bytes")).schema
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
+    """``anchor, doc, at, n, lead, repeated`` of stretches, with their ``bytes``."""
+    names = ["anchor", "at", "n", "lead", "repeated"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text, own in zip(batch.column("doc").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("wanted").to_pylist(), strict=True):
-                number = text_number(text or b"")
-                rows += [{"doc": doc, **s, "bytes": text[s["at"] - number:s["at"] - number + s["n"] - 1 + length]} for s in own if s["at"] >> 31 == number >> 31]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([(f.name, {"int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}.get(
-                    f.dataType.simpleString(), pa.int64())) for f in schema]))
-
-    return docs.join(lists, "doc").mapInArrow(run, schema)
+            rows, owners, parts = [], [], []
+            for doc, text, own in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "wanted")), strict=True):
+                text = (text or "").encode()
+                table, number = np.frombuffer(own, np.int64).reshape(-1, len(names)), text_number(text)
+                table = table[table[:, 1] >> 31 == number >> 31]
+                starts = table[:, 1] - number
+                parts += [text[a:b] for a, b in zip(starts.tolist(), (starts + table[:, 2] - 1 + length).tolist(), strict=True)]
+                rows.append(table)
+                owners.append(np.full(len(table), doc, np.int64))
+            if parts:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (*np.concatenate(rows).T, np.concatenate(owners))), pa.array(parts, pa.binary())], names=[*names, "doc", "bytes"])
+
+    found = docs.join(_by_document(wanted.select("doc", *names), "wanted"), "doc")
+    return found.mapInArrow(run, ", ".join(f"{c} long" for c in (*names, "doc")) + ", bytes binary")
 
 
 def repeats_between(parts: list[bytes], leads: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -261,8 +292,8 @@ def _compared_by_order(pieces: DataFrame, length: int) -> DataFrame:
 
     def compare(tables: list[pa.Table]) -> pa.RecordBatch:
         rows = pa.concat_tables(tables)
-        part, place, n = _runs(*repeats_between(rows.column("bytes").to_pylist(), *(rows.column(c).to_numpy().astype(np.int64) for c in ("lead", "n")), length))
-        own = ~rows.column("repeated").to_numpy()[part]
+        part, place, n = _runs(*repeats_between(rows.column("bytes").to_pylist(), *(rows.column(c).to_numpy() for c in ("lead", "n")), length))
+        own = rows.column("repeated").to_numpy()[part] == 0
         return pa.RecordBatch.from_arrays([pa.array(c[own]) for c in (
             rows.column("doc").to_numpy()[part], rows.column("at").to_numpy()[part] + place, n)], names=["doc", "at", "n"])
 
@@ -289,20 +320,19 @@ def _compared_by_order(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _compared_by_hash(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many stretches, by counting a hash of every string."""
+    """The same for anchors with very many stretches: every string becomes a stretch with an anchor of its own."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                places = np.arange(row["n"])
-                found = _string_hashes(gram_hashes(np.frombuffer(row["bytes"], np.uint8)), places, length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
-                    np.full(row["n"], row["anchor"]), found, np.full(row["n"], row["doc"]), row["at"] + places)], names=["anchor", "string", "doc", "at"])
+            anchor, doc, at, n = (batch.column(c).to_numpy() for c in ("anchor", "doc", "at", "n"))
+            own = np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
+            found = [_string_hashes(gram_hashes(np.frombuffer(part, np.uint8)), np.arange(k), length)
+                     for part, k in zip(batch.column("bytes").to_pylist(), n.tolist(), strict=True)]
+            string = _joined(np.concatenate(found), anchor[own].view(np.uint64)).view(np.int64) if found else own
+            yield _thinned([string, string, doc[own], at[own] + place, np.ones_like(own), np.zeros_like(own)])
 
-    strings = stored(pieces.mapInArrow(run, "anchor long, string long, doc long, at long"), "frequent-strings")
-    place = F.struct("doc", "at")
-    twice = strings.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    return strings.join(twice, ["anchor", "string"]).select("doc", "at", F.lit(1).cast("long").alias("n"))
+    return shared_stretches(pieces.mapInArrow(run, _STRETCH_TYPES)).select("doc", "at", F.col("n").cast("long"))
 
 
 def repeated_strings(docs: DataFrame, length: int, many: int = MANY) -> DataFrame:
@@ -330,14 +360,14 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, many: int = MANY) -
     if length < 2 * GRAM:
         raise ValueError(f"strings of {2 * GRAM} bytes or more can be found")
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), "text")
-    runs = stored(repeated_strings(docs, length, many), "repeated-strings").groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    runs = stored(repeated_strings(docs, length, many), "repeated-strings")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             kept, removed = [], []
-            for text, found in zip(texts, batch.column("runs"), strict=True):
-                spans = _removed_spans(text, found.values, length) if found.is_valid else []
+            for text, found in zip(texts, batch.column("runs").to_pylist(), strict=True):
+                spans = _removed_spans(text, np.frombuffer(found, np.int64).reshape(-1, 2), length) if found else []
                 borders = [0, *(x for start, size in spans for x in (start, start + size)), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True)) if spans else text)
                 removed.append([{"start": start, "length": size} for start, size in spans])
@@ -347,12 +377,12 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, many: int = MANY) -
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))], names=["doc_id", "n_bytes", "kept", "removed"])
 
     with small_batches(docs.sparkSession):
-        return docs.join(runs, "doc", "left").mapInArrow(remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>")
+        return docs.join(_by_document(runs, "runs"), "doc", "left").mapInArrow(remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, length: long>>")
 
 
-def _removed_spans(text: bytes, runs: pa.StructArray, length: int) -> list[tuple[int, int]]:
+def _removed_spans(text: bytes, runs: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Start and size of every longest run of bytes that some of the strings cover. Those of other texts with the same id are passed over."""
-    starts, n = (runs.field(k).to_numpy() for k in range(2))
+    starts, n = runs.T
     number = text_number(text)
     own = starts >> 31 == number >> 31
     starts, ends = starts[own] - number, starts[own] - number + n[own] - 1 + length

@@ -28,14 +28,29 @@ def _first_groups(symbols: np.ndarray) -> tuple[list[int], list[int], list[int]]
 def _final_groups(order: list[int], place: list[int], start: list[int]) -> list[int]:
     """Refine ``start`` to groups with the same Lyndon word; returns for each suffix the nearest one before it in a lower group."""
     before = [-1] * len(order)
-    size: dict[int, int] = defaultdict(int)
+    size = [0] * len(order)
     for group in start:
         size[group] += 1
     end = len(order)
     while end > 0:
         group = start[order[end - 1]]
+        if end - group == 1:
+            # Most groups: the one suffix lifts at most one other out of its group.
+            suffix = order[group]
+            p = suffix - 1
+            while p >= 0 and start[p] >= group:
+                p = before[p]
+            before[suffix] = p
+            end = group
+            if p >= 0 and size[old := start[p]] > 1:
+                size[old] -= 1
+                last, here = old + size[old], place[p]
+                other = order[last]
+                order[here], order[last] = other, p
+                place[other], place[p], start[p], size[last] = here, last, last, 1
+            continue
         pointed: dict[int, int] = defaultdict(int)
-        for suffix in sorted(order[group:end]) if end - group > 1 else order[group:end]:
+        for suffix in sorted(order[group:end]):
             p = suffix - 1
             while p >= 0 and start[p] >= group:
                 p = before[p]
