@@ -29,8 +29,8 @@ GRAM = 64
 #: Texts are scanned in stretches of this many bytes, so that the arrays for one stay in the processor's cache.
 SCAN_BYTES = 250_000
 SORTED_BYTES = 1_000_000
-#: An anchor with more different stretches than this is left to hashes.
-MANY = 1000
+#: A task can sort so many stretches (5 MB) at once; an anchor with more is left to hashes.
+MANY = 20_000
 _NO_ID = -(2**63)
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _PLACE = np.uint64((1 << 20) - 1)
