@@ -51,11 +51,14 @@ class TokenPair:
     at most ``limit`` are kept.
     """
 
-    def __init__(self, file_a: str, file_b: str, limit: int = 1_000_000) -> None:
+    def __init__(self, file_a: str, file_b: str, limit: int = 400_000) -> None:
         self.a = Tokenizer.from_file(file_a)
         self.a.encode_special_tokens = True
+        self.word_a = self.a.model.tokenize
         self.b = sentencepiece.SentencePieceProcessor(model_file=file_b)
-        letters, pieces = _bytes_of_letters(), [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        letters = _bytes_of_letters()
+        self.letter_of = {byte: letter for letter, byte in letters.items()}
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         names = {i: token for token, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.bytes_a = [bytes(letters[c] for c in names[i]) if i in names and all(c in letters for c in names[i]) else b"" for i in range(self.a.get_vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_control(i) else p.replace("▁", " ").encode()
@@ -66,12 +69,29 @@ class TokenPair:
         self.ids_b: dict[str, bytes] = {}
         self.unspelled: set[str] = set()
 
+    def _ids_a(self, parts: list[str]) -> list[list[int]]:
+        """Ids by A. A word of western letters, also with a comma or full stop behind it, skips the search for words."""
+        found: list[list[int]] = []
+        others = []
+        for part in parts:
+            mark = part[-1] if part[-1] in ",." else ""
+            word = part[1:-1] if mark else part[1:]
+            if part[0] == " " and word.isalpha() and max(word) < "İ":
+                letters = f" {word}".encode().decode("latin-1").translate(self.letter_of)
+                found.append([t.id for own in ((letters, mark) if mark else (letters,)) for t in self.word_a(own)])
+            else:
+                others.append((len(found), part))
+                found.append([])
+        for (k, _), own in zip(others, self.a.encode_batch_fast([p for _, p in others], add_special_tokens=False), strict=True):
+            found[k] = own.ids
+        return found
+
     def _learn(self, parts: list[str]) -> None:
         """Encode parts, each of which begins with a space or a line end."""
         # B puts a space before every text; before a line end it is a token of its own, which goes.
         all_b = self.b.encode([p[1:] if p[0] == " " else p for p in parts], num_threads=1)
-        for part, found, b in zip(parts, self.a.encode_batch_fast(parts, add_special_tokens=False), all_b, strict=True):
-            a, b = found.ids, b if part[0] == " " else b[1:]
+        for part, a, b in zip(parts, self._ids_a(parts), all_b, strict=True):
+            b = b if part[0] == " " else b[1:]
             self.ids_a[part], self.ids_b[part] = array("i", a).tobytes(), array("i", b).tobytes()
             if not b"".join(map(self.bytes_a.__getitem__, a)) == part.encode() == b"".join(map(self.bytes_b.__getitem__, b)):
                 self.unspelled.add(part)
