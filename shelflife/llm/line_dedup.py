@@ -106,13 +106,27 @@ def doubled_ranks(pieces: DataFrame, longest: int) -> DataFrame:
     return levels
 
 
+def within_long_stretches(pieces: DataFrame) -> DataFrame:
+    """The pieces that lie in a run with enough words of which every piece is in ``pieces``.
+
+    Only such runs can be copies, as each piece of a copy occurs twice. Pieces in a row form a stretch, which
+    is long enough if the run from its first piece on ends in it. Adds ``stretch_start`` and ``stretch_end``.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("piece")
+    in_stretches = pieces.withColumn("stretch", F.col("piece") - F.dense_rank().over(in_order))
+    stretch = Window.partitionBy("doc_id", "stretch").orderBy("piece").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return in_stretches.select(
+        *pieces.columns, F.first("piece").over(stretch).alias("stretch_start"), F.last("piece").over(stretch).alias("stretch_end"),
+        F.first("onward").over(stretch).alias("needed")).where("needed > 0 and stretch_start + needed - 1 <= stretch_end").drop("needed")
+
+
 def copied_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, runs``: the runs (``piece, n``) of each document that stand earlier in the corpus."""
     pieces = stored(corpus_pieces(docs, min_words), "corpus-pieces")
     twice = stored(pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "repeated-pieces")
-    pieces = stored(pieces.join(twice, "rank"), "pieces-seen-twice")
-    runs = pieces.where("onward > 0").select("doc_id", "piece", F.col("onward").alias("n")).union(
-        pieces.where("back > 0").select("doc_id", F.col("piece") - F.col("back") + 1, "back")).distinct()
+    pieces = stored(within_long_stretches(pieces.join(twice, "rank")), "pieces-seen-twice")
+    runs = pieces.where("onward > 0 and piece + onward - 1 <= stretch_end").select("doc_id", "piece", F.col("onward").alias("n")).union(
+        pieces.where("back > 0 and piece - back + 1 >= stretch_start").select("doc_id", F.col("piece") - F.col("back") + 1, "back")).distinct()
     # A piece has one word at least, so no run needs more pieces than words.
     ranks = doubled_ranks(pieces, min_words)
     # Two runs of the largest power of two that fits cover a run of any length.

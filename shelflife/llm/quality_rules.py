@@ -26,6 +26,8 @@ WINDOW = 8
 #: Spread that counts as noise in each entry of `vector`, so that an entry which is the same in nearly all texts
 #: does not turn a trifle into an outlier.
 NOISE = (0.05, 0.04, 0.15, 0.12, 0.04, 0.025, 0.05)
+MIN_WORDS = 20
+MAX_REPEAT_PERCENT = 30
 CENTRAL_SHARE = 0.75
 
 
@@ -80,6 +82,23 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             count, "doc_id bigint, lang string, source string, " + ", ".join(f"{c} bigint" for c in COUNTS))
 
 
+def _fails_limits(n_words: Column, n_repeat_words: Column, min_words: int, max_repeat_percent: int) -> Column:
+    return (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
+
+
+def fails_limits(text: Column, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> Column:
+    """Whether a text by itself fails the limits of `judge_documents`; null counts as empty."""
+
+    @F.pandas_udf("n_words long, n_repeat_words long")
+    def counts(texts: pd.Series) -> pd.DataFrame:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+        found = [text_counts(part) for _, part in text_chunks([batch], "text")]
+        return pd.DataFrame({c: np.concatenate([np.zeros(0, np.int64), *(f[c] for f in found)]) for c in ("n_words", "n_repeat_words")})
+
+    found = counts(text)
+    return _fails_limits(found["n_words"], found["n_repeat_words"], min_words, max_repeat_percent)
+
+
 def vector() -> list[Column]:
     """The transformed statistics that are compared: shares on a square-root scale, so that their spread is even."""
     words, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
@@ -167,7 +186,7 @@ def peer_distances(vectors: DataFrame, noise: tuple[float, ...], min_peers: int,
     return rows.join(model, "peers").select(*vectors.columns, F.sqrt(_squared_distance(n)).alias("distance"))
 
 
-def judge_documents(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
+def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT,
                     max_distance: float = 7.0, min_peers: int = 200) -> DataFrame:
     """Judge every document of ``docs`` (``doc_id, text, lang, source``; other columns are ignored).
 
@@ -177,7 +196,7 @@ def judge_documents(docs: DataFrame, min_words: int = 20, max_repeat_percent: in
     ``kept``. A null text counts as empty and so fails; null languages and sources are
     peers of each other. No documents give no rows.
     """
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    failed = _fails_limits(F.col("n_words"), F.col("n_repeat_words"), min_words, max_repeat_percent)
     counts = stored(text_statistics(docs).withColumn("base_failed", failed), "text-statistics")
     others = counts.where(~F.col("base_failed")).withColumn("x", F.array(*vector()))
     judged = peer_distances(others, NOISE, min_peers).withColumn("kept", F.col("distance") <= max_distance)

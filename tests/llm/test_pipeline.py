@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import documents, odd_texts, sentence
 
@@ -30,3 +32,9 @@ def test_pipeline_of_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_documents_without_an_id_go_first(spark):
+    docs = documents(spark, [sentence(k, 70) for k in range(5)])
+    nameless = docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_good_texts(spark, docs.union(nameless), "").collect()) == [*range(5)]
