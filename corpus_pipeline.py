@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all documents that the stage before it kept, and its result is written to
-the shared folder and read back, so a lost executor never repeats an earlier stage.
+the shared folder and read back, so a lost executor never repeats an earlier stage. A document
+needs a ``doc_id``: the first stage drops rows without one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from shelflife.llm.line_dedup import remove_repeated_lines
 from shelflife.llm.mixing import mix_documents
 from shelflife.llm.near_dedup import near_duplicates
 from shelflife.llm.packing import pack_documents
-from shelflife.llm.quality_rules import judge_documents
+from shelflife.llm.quality_rules import fails_limits, judge_documents
 from shelflife.llm.storage import stored
 
 
@@ -25,9 +26,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, and documents of which nothing is left."""
+    """Delete later copies of line runs, and documents of which too little is left to pass the limits of the quality rules."""
     cleaned = remove_repeated_lines(docs)
-    return cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn(
+    changed = F.col("removed_lines") > 0
+    return cleaned.where(~changed | ~fails_limits(F.when(changed, F.col("text")))).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
