@@ -82,6 +82,11 @@ def km_curve(risk: DataFrame, by: Sequence[str] = (), z: float = est.Z95, method
     return est.with_hazard_survival(curve)
 
 
+def km_report_of_profile(profile: DataFrame) -> DataFrame:
+    """The daily report of subjects that are already counted by ages (see `exit_profile`)."""
+    return km_curve(risk_table(daily_observations(profile))).select(*KM_COLUMNS).orderBy("row_num")
+
+
 def daily_risk(subjects: DataFrame, by: Sequence[str] = (), age: str = "aging_days",
                first: str = "first_age", last: str = "last_age") -> DataFrame:
     profile = exit_profile(subjects, by, first, last)

@@ -73,6 +73,11 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def empty(spark: SparkSession, name: str) -> DataFrame:
+    """A raw table without rows."""
+    return spark.createDataFrame([], RAW_SCHEMAS[name])
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw inputs of the analysis, read lazily from one folder."""
