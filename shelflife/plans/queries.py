@@ -14,23 +14,34 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.columns import category_key, month_start, state_key
+from shelflife.functions.columns import category_key, month_start, state_key, utc_date
+from shelflife.operators import bands
 from shelflife.operators import bootstrap as boot
 from shelflife.operators import classifier
 from shelflife.operators import comparison as cmp
 from shelflife.operators import estimators as est
 from shelflife.operators import forecast
+from shelflife.operators import matching
 from shelflife.operators import models
 from shelflife.operators import quality as qa
+from shelflife.operators import recurrence
 from shelflife.operators import risk
 from shelflife.operators import spells as sp
 from shelflife.operators import status as st
+from shelflife.operators import status_panel
 from shelflife.operators import summaries as sm
+from shelflife.operators import transitions
+from shelflife.operators import unknown_dates as ud
 from shelflife.plans import reports as rp
-from shelflife.session import is_finished, run_dir, table_dir, versions
+from shelflife.session import run_dir, table_dir, versions
 from shelflife.sources import tables as tb
 from shelflife.sources.export import read_raw_csv, read_report, write_report
 from shelflife.sources.ingest import ingest, store_panel
+from shelflife.streaming.buckets import BucketStore
+
+
+# The last day of the status change feed.
+FEED_END = dt.date(2024, 12, 31)
 
 
 def _raw(spark: SparkSession, source_dir: str) -> tb.RawTables:
@@ -290,6 +301,31 @@ def km_report_by_return_month(spark: SparkSession, source_dir: str) -> DataFrame
     return rp.km_report(subjects, by=["return_month"])
 
 
+def km_report_delayed_entry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The textbook daily report with items at risk only from the day they were first observed."""
+    return rp.km_report_delayed_entry(_subjects(spark, source_dir))
+
+
+def km_simultaneous_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 95% band that holds the whole time-to-sale curve at once."""
+    return bands.simultaneous_band(km_report_standard(spark, source_dir))
+
+
+def survival_with_unknown_sale_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time-to-sale curve in which a sale without a date took place at some time before its status was recorded."""
+    recorded = tb.screen_statuses(tb.read_raw(spark, source_dir, tb.STATUSES)).groupBy("return_id").agg(F.max("updated_at").alias("recorded"))
+    sold, dated = F.col("status") == sp.SOLD, F.col("completion_date").isNotNull()
+    subjects = _subjects(spark, source_dir).where(F.col("status").isin(sp.SOLD, sp.INSHELF)).join(recorded, "return_id", "left")
+    return ud.survival_with_undated(subjects.select(
+        F.when(~sold, ud.OPEN).when(dated, ud.DATED).otherwise(ud.UNDATED).alias("kind"),
+        F.when(sold & ~dated, F.datediff(utc_date("recorded"), "return_date")).otherwise(F.col("last_age")).alias("age")))
+
+
+def mean_cumulative_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected further returns of a product by the time since its first one."""
+    return recurrence.mean_cumulative_returns(typed_returns(spark, source_dir))
+
+
 # ---------------------------------------------------------------- curve summaries
 
 def median_time_to_sale(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -401,23 +437,20 @@ def _typed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 def status_snapshot_merge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Upsert the status feed into the table of current statuses.
 
-    The table is stored as versions under ``target_dir`` (by default a fixed place for the
-    source folder). The upsert starts from the last finished version, or from the snapshot
-    reduced to one row per return, and writes the next; applying the same feed again changes
-    nothing. Rejected feed messages are quarantined beside each version.
+    The table lies in hash buckets under ``target_dir`` (by default a fixed place for the source folder) and starts from the
+    snapshot reduced to one row per return. Only the buckets of returns in the feed are rewritten; applying the same feed
+    again changes nothing. Rejected feed messages are quarantined.
     """
-    out = target_dir or table_dir(spark, "current_status", source_dir)
-    stored = versions(spark, f"{out}/current")
-    finished = [v for v in stored if is_finished(spark, f"{out}/current/version={v}")]
-    new = max(stored, default=-1) + 1
+    store = BucketStore(spark, target_dir or table_dir(spark, "current_status", source_dir))
     raw_feed = tb.read_raw(spark, source_dir, tb.STATUS_UPDATES)
     tb.rejected_status_updates(raw_feed).write.parquet(f"{run_dir(spark, 'rejected_status_updates')}")
-    if finished:
-        current = spark.read.parquet(f"{out}/current/version={finished[-1]}")
-    else:
-        current = st.pick_current(st.snapshot_candidates(tb.screen_statuses(tb.read_raw(spark, source_dir, tb.STATUSES))))
-    st.upsert_status(current, tb.screen_status_updates(raw_feed)).write.parquet(f"{out}/current/version={new}")
-    return spark.read.parquet(f"{out}/current/version={new}").select(*st.CURRENT_COLUMNS)
+    changes = st.feed_candidates(tb.screen_status_updates(raw_feed))
+    if "current" not in store.state["tables"]:
+        snapshot = st.snapshot_candidates(tb.screen_statuses(tb.read_raw(spark, source_dir, tb.STATUSES)))
+        store.write("current", st.pick_current(snapshot), "return_id", [])
+    store.upsert("current", changes, "return_id", st.pick_current)
+    store.commit()
+    return store.read("current", changes.schema).select(*st.CURRENT_COLUMNS)
 
 
 def status_as_of_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -431,8 +464,26 @@ def return_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.status_history(tb.screen_statuses(tb.read_raw(spark, source_dir, tb.STATUSES)), _typed_feed(spark, source_dir))
 
 
+def daily_status_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily panel up to the end of the feed, with the status in force on each day."""
+    raw = _raw(spark, source_dir)
+    spells = sp.prepare_spells(raw.products, tb.screen_returns(raw.returns), tb.screen_statuses(raw.statuses), FEED_END)
+    return status_panel.daily_status(spells, return_status_history(spark, source_dir), raw.calendar)
+
+
+def status_shares_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of returned items on the shelf, sold or in another status at each age, with sales that are undone."""
+    moves = transitions.moves_by_age(single_return_products(spark, source_dir), return_status_history(spark, source_dir), FEED_END)
+    return transitions.state_shares(moves)
+
+
 # ---------------------------------------------------------------- data quality
 
+def lost_return_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalogue product that each return with an unknown code most likely means."""
+    return matching.match_lost_returns(typed_returns(spark, source_dir), typed_products(spark, source_dir))
+
+
 def repeat_return_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.repeat_return_products(typed_returns(spark, source_dir), typed_products(spark, source_dir))
 

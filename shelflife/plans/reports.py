@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.operators import estimators as est
@@ -87,6 +87,20 @@ def km_report_of_profile(profile: DataFrame) -> DataFrame:
     return km_curve(risk_table(daily_observations(profile))).select(*KM_COLUMNS).orderBy("row_num")
 
 
+def km_report_delayed_entry(subjects: DataFrame) -> DataFrame:
+    """The daily report by textbook formulas with subjects at risk only from their first observed age on.
+
+    A subject returned before the calendar begins is first seen at a later age, and cannot have been sold before.
+    """
+    profile = exit_profile(subjects)
+    entered = profile.groupBy(F.col("first_age").alias("aging_days")).agg(F.sum("n").alias("entered"))
+    so_far = Window.orderBy("row_num").rowsBetween(Window.unboundedPreceding, 0)
+    gone = F.sum(F.col("n_events") + F.col("n_censored")).over(so_far) - F.col("n_events") - F.col("n_censored")
+    risk = daily_observations(profile).join(entered, "aging_days", "left").select(
+        "row_num", "aging_days", (F.sum(F.coalesce("entered", F.lit(0))).over(so_far) - gone).alias("n_at_risk"), "n_events", "n_censored")
+    return km_curve(risk, method=est.STANDARD).select(*KM_COLUMNS).orderBy("row_num")
+
+
 def daily_risk(subjects: DataFrame, by: Sequence[str] = (), age: str = "aging_days",
                first: str = "first_age", last: str = "last_age") -> DataFrame:
     profile = exit_profile(subjects, by, first, last)

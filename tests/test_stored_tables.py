@@ -17,7 +17,6 @@ def test_runs_replace_stored_tables(spark, data_dir, scratch_dir):
 def test_same_feed_changes_no_status(spark, data_dir, scratch_dir):
     runs = [sorted(map(str, q.status_snapshot_merge(spark, str(data_dir / "odd"), scratch_dir).collect())) for _ in range(2)]
     assert runs[0] == runs[1]
-    assert versions(spark, f"{scratch_dir}/current") == [0, 1]
 
 
 def test_csv_columns_are_matched_by_header(spark, tmp_path):
