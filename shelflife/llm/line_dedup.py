@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.storage import small_batches, stored, text_chunks
 from shelflife.llm.words import Texts
+from shelflife.session import bounded_broadcast
 
 
 #: Short stock lines and licence lines, also two of them in a row, repeat by chance in texts that are otherwise
 #: different; runs of so many words hardly do.
 MIN_WORDS = 25
+TO_THE_END = 2**31
+#: This many copied documents (24 MB) are sent to every task; more are joined by a shuffle.
+MAX_BROADCAST_COPIES = 1_000_000
 _MARK = np.isin(np.arange(256), list(b".!?"))
 _CLOSING = np.isin(np.arange(256), list(b"\"')]"))
 
@@ -120,9 +124,22 @@ def within_long_stretches(pieces: DataFrame) -> DataFrame:
         F.first("onward").over(stretch).alias("needed")).where("needed > 0 and stretch_start + needed - 1 <= stretch_end").drop("needed")
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_crc`` of the documents whose whole text is that of one with a lower ``doc_id``."""
+    texts = docs.where("text is not null").select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"), F.crc32(F.col("text").cast("binary")).alias("text_crc"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return texts.join(first, "digest").where("doc_id > first").select("doc_id", "text_crc").distinct()
+
+
 def copied_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, runs``: the runs (``piece, n``) of each document that stand earlier in the corpus."""
-    pieces = stored(corpus_pieces(docs, min_words), "corpus-pieces")
+    """``doc_id, runs``: the runs (``piece, n``) of each document that stand earlier in the corpus; ``n`` may go past the text's end."""
+    # All of a copied text goes if it has enough words, so only one of equal texts is compared with others.
+    whole = bounded_broadcast(stored(whole_copies(docs), "whole-copies").withColumn("copied", F.lit(True)), MAX_BROADCAST_COPIES)
+    first = F.col("piece") % 2**31 == 0
+    found = stored(corpus_pieces(docs, min_words).withColumn("text_crc", F.shiftright("piece", 31)).join(whole, ["doc_id", "text_crc"], "left").where(
+        F.col("copied").isNull() | (first & (F.col("onward") > 0))).drop("text_crc"), "corpus-pieces")
+    emptied = found.where("copied").select("doc_id", "piece", F.lit(TO_THE_END).alias("n"))
+    pieces = found.where("copied is null").drop("copied")
     twice = stored(pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "repeated-pieces")
     pieces = stored(within_long_stretches(pieces.join(twice, "rank")), "pieces-seen-twice")
     runs = pieces.where("onward > 0 and piece + onward - 1 <= stretch_end").select("doc_id", "piece", F.col("onward").alias("n")).union(
@@ -138,7 +155,7 @@ def copied_runs(docs: DataFrame, min_words: int) -> DataFrame:
     intervals = stored(named.groupBy("n", "head", "tail").agg(
         F.min(F.struct("doc_id", "piece")).alias("original"), F.count("*").alias("places")).where("places > 1"), "prefix-intervals")
     copies = named.join(intervals, ["n", "head", "tail"]).where(F.struct("doc_id", "piece") > F.col("original"))
-    return copies.groupBy("doc_id").agg(F.collect_set(F.struct("piece", "n")).alias("runs"))
+    return copies.select("doc_id", "piece", "n").union(emptied).groupBy("doc_id").agg(F.collect_set(F.struct("piece", "n")).alias("runs"))
 
 
 def _without_pieces(text: bytes, starts: list[int], gone: list[bool]) -> tuple[bytes, int]:
@@ -181,7 +198,7 @@ def without_runs(texts: list[bytes], runs: list[list[dict]]) -> Iterator[tuple[b
             start = run["piece"] - number
             if 0 <= start < last - first:
                 change[start] += 1
-                change[start + run["n"]] -= 1
+                change[min(start + run["n"], last - first)] -= 1
         yield _without_pieces(text, (starts[first:last] - offset).tolist(), (np.cumsum(change)[:-1] > 0).tolist())
 
 
