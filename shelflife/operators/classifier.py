@@ -6,7 +6,7 @@ was still on the shelf at age >= ``days``. Items still on the shelf at a
 younger age have no known outcome yet and are left out of training and
 evaluation, as are items of unknown status.
 
-The model is a Spark ML pipeline (string indexers, one-hot encoders,
+The model is a Spark ML pipeline (feature hasher,
 logistic regression), trained with distributed L-BFGS. Items are split into
 training and held-out sets by a hash of the product id and a seed, so the
 split is the same on every run and every task retry.
