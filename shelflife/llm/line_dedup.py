@@ -17,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.llm.storage import small_batches, stored, text_chunks
@@ -31,6 +31,8 @@ MIN_WORDS = 25
 TO_THE_END = 2**31
 #: This many copied documents (24 MB) are sent to every task; more are joined by a shuffle.
 MAX_BROADCAST_COPIES = 1_000_000
+#: Rows of pieces sent to Python at a time.
+PIECE_ROWS = 50_000
 _MARK = np.isin(np.arange(256), list(b".!?"))
 _CLOSING = np.isin(np.arange(256), list(b"\"')]"))
 
@@ -56,72 +58,123 @@ def _pieces(found: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 
 def _run_lengths(owner: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest pieces from each one on, and up to it, that hold ``min_words`` words; 0 where its text has too few."""
+    """Fewest and most pieces of the runs to compare from each piece on; 0 where its text ends before ``min_words`` words.
+
+    The shortest run just reaches the limit. Longer ones are needed while the run without its first piece stays
+    below it: any repeat is a union of such runs.
+    """
     total = np.concatenate(([0], np.cumsum(words)))
     at = np.arange(len(words))
-    first, last = np.searchsorted(owner, owner), np.searchsorted(owner, owner, side="right")
-    end = np.searchsorted(total, total[at] + min_words)
-    start = np.searchsorted(total, total[at + 1] - min_words, side="right") - 1
-    return np.where(end <= last, end - at, 0), np.where(start >= first, at + 1 - start, 0)
+    last = np.searchsorted(owner, owner, side="right")
+    end = np.searchsorted(total, total + min_words)
+    shortest = np.where(end[:-1] <= last, end[:-1] - at, 0)
+    return shortest, np.where(shortest > 0, np.maximum(shortest, np.minimum(end[1:] - 1, last) - at), 0)
 
 
 def corpus_pieces(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, piece, rank`` (names the piece's text) and ``onward, back`` of every piece.
+    """``doc_id, piece, rank`` (names the piece's text) and ``shortest, longest`` of every piece.
 
     Pieces are numbered from `first_number` on. The last two are run lengths as `_run_lengths` gives them.
+    Texts with fewer words than the limit have no pieces here.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches, "text"):
             found = Texts(texts)
             starts, ends, owner, words = _pieces(found)
-            onward, back = _run_lengths(owner, words, min_words)
+            shortest, longest = _run_lengths(owner, words, min_words)
             numbers = np.fromiter(map(first_number, texts), np.int64, len(texts))
-            piece = np.arange(len(owner)) - np.searchsorted(owner, owner) + numbers[owner]
+            first = np.searchsorted(owner, owner)
+            piece = np.arange(len(owner)) - first + numbers[owner]
+            enough = shortest[first] > 0
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(owner)), *map(pa.array, (
-                    piece, found.span_hashes(starts, ends).view(np.int64), onward, back))],
-                names=["doc_id", "piece", "rank", "onward", "back"])
+                [part.column("doc_id").take(pa.array(owner[enough])), *(pa.array(x[enough]) for x in (
+                    piece, found.span_hashes(starts, ends).view(np.int64), shortest.astype(np.int32), longest.astype(np.int32)))],
+                names=["doc_id", "piece", "rank", "shortest", "longest"])
 
     with small_batches(docs.sparkSession):
-        return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece long, rank long, onward long, back long")
-
-
-def doubled_ranks(pieces: DataFrame, longest: int) -> DataFrame:
-    """``doc_id, piece, level, rank``: the order of the run of ``2 ** level`` pieces there among all that occur twice.
+        return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+            run, "doc_id long, piece long, rank long, shortest int, longest int")
+
+
+def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of rows sorted by ``doc_id``, cut only between documents."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        docs = batch.column("doc_id").to_numpy()
+        if held and held[-1].column("doc_id")[-1].as_py() != docs[0]:
+            yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+            held = []
+        cut = int(np.searchsorted(docs, docs[-1]))
+        if cut:
+            yield [c.to_numpy() for c in pa.Table.from_batches([*held, batch.slice(0, cut)]).columns]
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+
+
+def named_runs(ranks: DataFrame, half: int) -> DataFrame:
+    """Name the runs of ``half`` up to ``2 * half - 1`` pieces, and pair the ranks that longer runs need.
+
+    ``ranks`` (``doc_id, piece, rank, shortest, longest``) has the places whose run of ``half`` pieces occurs twice. A
+    longer run can only occur twice if it has a rank at each of its places. Returns ``doc_id, piece, n, head, tail``: the ranks of
+    the first and last ``half`` of the ``n`` pieces. Rows with ``n`` 0 are the pairs that name runs of ``2 * half``
+    pieces, with the lengths of their place.
+    """
 
-    ``pieces`` holds the pieces that occur twice, with ``rank`` giving any order of their texts.
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _whole_documents(batches):
+            doc, piece = columns[:2]
+            fresh = np.concatenate(([True], (np.diff(doc) != 0) | (np.diff(piece) != 0)))
+            doc, piece, rank, shortest, longest = (c[fresh] for c in columns)
+            at = np.arange(len(doc))
+            breaks = np.flatnonzero((np.diff(doc) != 0) | (np.diff(piece) != 1))
+            stretch_end = np.append(breaks, len(doc) - 1)[np.searchsorted(breaks, at)]
+            reach = np.where(shortest > 0, np.minimum(longest, stretch_end - at + half), 0)
+            low = np.maximum(shortest, half)
+            count = np.maximum(np.minimum(reach, 2 * half - 1) - low + 1, 0)
+            start = np.repeat(at, count)
+            n = low[start] + np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count)
+            longer = np.flatnonzero(reach >= np.maximum(shortest, 2 * half))
+            change = np.bincount(longer, minlength=len(doc) + 1) - np.bincount(longer + reach[longer] - 2 * half + 1, minlength=len(doc) + 1)
+            needed = np.flatnonzero(np.cumsum(change)[:-1] > 0)
+            rows = np.concatenate((start, needed))
+            none = np.zeros(len(start), np.int32)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (
+                doc[rows], piece[rows], np.concatenate((n, np.zeros(len(needed), np.int64))).astype(np.int32), rank[rows],
+                rank[np.concatenate((start + n - half, needed + half))],
+                np.concatenate((none, shortest[needed])), np.concatenate((none, longest[needed]))))],
+                names=["doc_id", "piece", "n", "head", "tail", "shortest", "longest"])
+
+    with small_batches(ranks.sparkSession, PIECE_ROWS):
+        return ranks.select("doc_id", "piece", "rank", "shortest", "longest").repartition("doc_id").sortWithinPartitions(
+            "doc_id", "piece").mapInArrow(run, "doc_id long, piece long, n int, head long, tail long, shortest int, longest int")
+
+
+def doubled_runs(ranks: DataFrame, longest: int) -> DataFrame:
+    """``doc_id, piece, n, head, tail`` of all runs to compare, by prefix doubling.
+
+    ``ranks`` holds the pieces that occur twice, with ``rank`` giving any order of their texts. Each round ranks
+    the runs of twice as many pieces that occur twice, where a longer run still needs them.
     """
-    level, ranks = 0, pieces.select("doc_id", "piece", F.lit(0).alias("level"), "rank")
-    levels = ranks
-    while 2 ** (level + 1) <= longest:
-        half = 2**level
-        ahead = Window.partitionBy("doc_id").orderBy("piece").rangeBetween(half, half)
-        pairs = stored(ranks.select("doc_id", "piece", "rank", F.max("rank").over(ahead).alias("next")).where("next is not null"), "rank-pairs")
-        twice = pairs.groupBy("rank", "next").agg(F.count("*").alias("n")).where("n > 1")
+    half, named = 1, None
+    while True:
+        found = stored(named_runs(ranks, half), "run-names", PIECE_ROWS)
+        runs = found.where("n > 0").select("doc_id", "piece", "n", "head", "tail")
+        named = runs if named is None else named.union(runs)
+        half *= 2
+        if half > longest:
+            return named
+        pairs = found.where("n = 0")
+        twice = pairs.groupBy("head", "tail").agg(F.count("*").alias("places")).where("places > 1")
         # Ids grow with the sorted order of pairs, over all partitions.
-        order = stored(twice.orderBy("rank", "next").select("rank", "next", F.monotonically_increasing_id().alias("order")), "pair-order")
+        order = stored(twice.orderBy("head", "tail").select("head", "tail", F.monotonically_increasing_id().alias("rank")), "pair-order")
         if order.isEmpty():
-            break
-        level += 1
-        ranks = stored(pairs.join(order, ["rank", "next"]).select(
-            "doc_id", "piece", F.lit(level).alias("level"), F.col("order").alias("rank")), "doubled-ranks")
-        levels = levels.union(ranks)
-    return levels
-
-
-def within_long_stretches(pieces: DataFrame) -> DataFrame:
-    """The pieces that lie in a run with enough words of which every piece is in ``pieces``.
-
-    Only such runs can be copies, as each piece of a copy occurs twice. Pieces in a row form a stretch, which
-    is long enough if the run from its first piece on ends in it. Adds ``stretch_start`` and ``stretch_end``.
-    """
-    in_order = Window.partitionBy("doc_id").orderBy("piece")
-    in_stretches = pieces.withColumn("stretch", F.col("piece") - F.dense_rank().over(in_order))
-    stretch = Window.partitionBy("doc_id", "stretch").orderBy("piece").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return in_stretches.select(
-        *pieces.columns, F.first("piece").over(stretch).alias("stretch_start"), F.last("piece").over(stretch).alias("stretch_end"),
-        F.first("onward").over(stretch).alias("needed")).where("needed > 0 and stretch_start + needed - 1 <= stretch_end").drop("needed")
+            return named
+        ranks = pairs.join(order, ["head", "tail"])
 
 
 def whole_copies(docs: DataFrame) -> DataFrame:
@@ -137,21 +190,12 @@ def copied_runs(docs: DataFrame, min_words: int) -> DataFrame:
     whole = bounded_broadcast(stored(whole_copies(docs), "whole-copies").withColumn("copied", F.lit(True)), MAX_BROADCAST_COPIES)
     first = F.col("piece") % 2**31 == 0
     found = stored(corpus_pieces(docs, min_words).withColumn("text_crc", F.shiftright("piece", 31)).join(whole, ["doc_id", "text_crc"], "left").where(
-        F.col("copied").isNull() | (first & (F.col("onward") > 0))).drop("text_crc"), "corpus-pieces")
+        F.col("copied").isNull() | first).drop("text_crc"), "corpus-pieces")
     emptied = found.where("copied").select("doc_id", "piece", F.lit(TO_THE_END).alias("n"))
     pieces = found.where("copied is null").drop("copied")
     twice = stored(pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "repeated-pieces")
-    pieces = stored(within_long_stretches(pieces.join(twice, "rank")), "pieces-seen-twice")
-    runs = pieces.where("onward > 0 and piece + onward - 1 <= stretch_end").select("doc_id", "piece", F.col("onward").alias("n")).union(
-        pieces.where("back > 0 and piece - back + 1 >= stretch_start").select("doc_id", F.col("piece") - F.col("back") + 1, "back")).distinct()
     # A piece has one word at least, so no run needs more pieces than words.
-    ranks = doubled_ranks(pieces, min_words)
-    # Two runs of the largest power of two that fits cover a run of any length.
-    runs = runs.withColumn("level", F.length(F.bin("n")) - 1).withColumn(
-        "last", F.col("piece") + F.col("n") - F.pow(F.lit(2), "level").cast("long"))
-    named = stored(runs.join(ranks.withColumnRenamed("rank", "head"), ["doc_id", "piece", "level"]).join(
-        ranks.select("doc_id", F.col("piece").alias("last"), "level", F.col("rank").alias("tail")), ["doc_id", "last", "level"]).select(
-        "doc_id", "piece", "n", "head", "tail"), "named-runs")
+    named = doubled_runs(pieces.join(twice, "rank"), min_words)
     intervals = stored(named.groupBy("n", "head", "tail").agg(
         F.min(F.struct("doc_id", "piece")).alias("original"), F.count("*").alias("places")).where("places > 1"), "prefix-intervals")
     copies = named.join(intervals, ["n", "head", "tail"]).where(F.struct("doc_id", "piece") > F.col("original"))
@@ -207,7 +251,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     A run of whole sentences or lines with ``min_words`` words or more is kept where it first stands, by
     ``doc_id`` and place, and deleted everywhere else, also within a line or one document. Returns all
-    columns of ``docs``, with ``text`` changed, and ``removed_lines``, the number of lines that lost words.
+    columns of ``docs``, with ``text`` changed, and ``removed_lines``, the number of lines that lost words, which
+    replaces a column of that name. Texts without a ``doc_id`` are left as they are and not compared.
     Sentences are compared exactly, lines without words are passed over, null texts stay null and a text
     of which all was copied becomes empty. Equal rows count as one place and do not displace each other;
     different texts with the same ``doc_id`` do.

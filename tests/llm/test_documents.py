@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from zlib import crc32
@@ -106,6 +107,29 @@ def test_passages_inside_lines_are_removed_once(spark):
     assert found == {0: (texts[0], 0), 1: (f"{before}  {after}\n\n{last}", 1), 2: (f"(an end.)\n{last} x", 1), 3: ("", 1)}
 
 
+def direct_sentence_removal(texts, min_words):
+    """The sentences left in each text, by comparing all runs of sentences and lines."""
+    pieces = [[x for line in t.split("\n") for x in re.findall(r"[^.]+\.|[^.]+$", line)] for t in texts]
+    own = [[x.strip() for x in found] for found in pieces]
+    places = defaultdict(list)
+    for i, found in enumerate(own):
+        for a in range(len(found)):
+            for b in range(a + 1, len(found) + 1):
+                if sum(len(x.split()) for x in found[a:b]) >= min_words:
+                    places[tuple(found[a:b])].append((i, a, b))
+    gone = {(i, k) for found in places.values() for i, a, b in sorted(found)[1:] for k in range(a, b)}
+    return [" ".join(x for k, x in enumerate(found) if (i, k) not in gone).split() for i, found in enumerate(own)]
+
+
+@pytest.mark.parametrize("min_words", [1, 7, 12, 25])
+def test_runs_of_sentences_match_a_direct_comparison(spark, min_words):
+    draw = random.Random(min_words)
+    stock = [" ".join(f"w{draw.randrange(99)}" for _ in range(draw.choice((1, 1, 2, 5, 9)))) + "." for _ in range(14)]
+    texts = ["".join(draw.choice(stock) + draw.choice((" ", " ", "\n")) for _ in range(draw.randrange(1, 45))).strip() for _ in range(40)]
+    found = {r.doc_id: r.text.split() for r in remove_repeated_lines(documents(spark, texts), min_words).collect()}
+    assert [found[i] for i in range(len(texts))] == direct_sentence_removal(texts, min_words)
+
+
 def test_short_passages_go_and_licence_lines_stay(spark):
     passage, stock = sentence(5, 26), sentence(6, 9)
     licence = f"{stock}\nThis work is licensed under the GNU General Public License, version 3."
