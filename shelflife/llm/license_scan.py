@@ -27,6 +27,7 @@ LICENCES = {
     "apache-1": ("apache(?: software)?(?: license)? (?:v|version )?1(?: [01])?", "apache"),
     "apache-2": ("apache(?: software)?(?: license)? ?(?:v|version )?2(?: 0)?", "apache"),
     "artistic-2": ("artistic(?: license)? (?:version )?2(?: 0)?", "artistic"),
+    "bsd": ("bsd(?: style)?", "bsd"),
     "bsd-2-clause": ("(?:bsd 2 clause|2 clause bsd|simplified bsd)", "bsd"),
     "bsd-3-clause": ("(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", "bsd"),
     "bsl-1": ("(?:boost software|bsl)(?: license)? (?:version )?1(?: 0)?", "boost bsl"),
@@ -72,7 +73,8 @@ WORDINGS = (
     ("(?:subject to|governed by) (?:the )?(?:terms of (?:the )?)?{}", "subject governed", 0.9),
     ("under (?:the |an |a )?{} licen[cs]e", "license licence", 0.9),
     ("licen[cs]e (?:is )?(?:the )?{}", "license licence", 0.8),
-    ("{} licen[cs]ed?", "license licence licensed licenced", 0.7),
+    ("{} licen[cs]e[ds]?", "license licence licensed licenced licenses licences", 0.7),
+    ("{}(?= (?:or|and) (?:the )?[^ ]+(?: [^ ]+){{0,3}} licen[cs]es )", "licenses licences", 0.7),
     ("{} see (?:the )?licen[cs]e file", "license licence", 0.7),
 )
 
@@ -100,6 +102,10 @@ TEXTS = (
     ("gpl-3", _GRANT.format("", 3), "redistribute", "gnu"),
 )
 
+#: Short names that say enough without any wording, if a version follows.
+VERSIONED = tuple((f"cc-{terms.replace(' ', '-')}", f"cc {terms} [1-4] [05]", "cc", "by")
+                  for terms in ("by", "by nc", "by nc nd", "by nc sa", "by nd", "by sa")) + (("cc0", "cc0 1 0", "cc0", "cc0"),)
+
 
 @dataclass(frozen=True)
 class Signature:
@@ -114,9 +120,9 @@ class Signature:
 
 @lru_cache(maxsize=1)
 def signatures() -> tuple[Signature, ...]:
-    """The texts of licences, then every wording with every licence, the surer wordings first."""
+    """The texts of licences and versioned names, then every wording with every licence, the surer wordings first."""
     found = [Signature(rank, label, re.compile(rf"(?<= ){text}(?= )".encode()), tuple(frozenset(w.encode().split()) for w in words), 1.0)
-             for rank, (label, text, *words) in enumerate(TEXTS)]
+             for rank, (label, text, *words) in enumerate(TEXTS + VERSIONED)]
     for wording, words, confidence in WORDINGS:
         for label, (name, names) in LICENCES.items():
             found.append(Signature(len(found), label, re.compile(rf"(?<= ){wording.format(name)}(?= )".encode()),

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.llm.host_reputation import prior_strength
 from shelflife.llm.quality_rules import text_statistics, vector
 from shelflife.llm.storage import stored
 
@@ -60,14 +61,15 @@ def _logit(p: Column) -> Column:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang",
-                    site_weight: float = 50.0, section_weight: float = 50.0, min_quality: float = 0.5) -> DataFrame:
+                    min_quality: float = 0.5) -> DataFrame:
     """Score every document of ``docs`` (``doc_id, text, lang, source``).
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 bad) for some documents; nulls and unknown
     documents are ignored. Returns ``doc_id, text_quality, site_quality, section_quality,
     quality`` (all 0 to 1) and ``kept`` (quality of at least ``min_quality``). Null texts
     count as empty, null sites and sections are groups of their own. Without labels every
-    text has an even chance. The weights say how many documents a prior counts for.
+    text has an even chance. How many documents a prior counts for follows from how much
+    sites, and sections, differ beyond chance.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
     squares = [v * v for v in vector()]
@@ -84,8 +86,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, site: str = "source", se
     sections = scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum(evidence).alias("good"))
     sections = stored(sections, "section-evidence")
     overall = sections.agg((F.sum("good") / F.sum("n")).alias("share")).scalar()
-    sites = sections.groupBy("site").agg(
-        ((F.sum("good") + site_weight * overall) / (F.sum("n") + site_weight)).alias("site_quality"))
+    sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    site_weight, section_weight = prior_strength(sites).scalar(), prior_strength(sections).scalar()
+    sites = sites.select("site", ((F.col("good") + site_weight * overall) / (F.col("n") + site_weight)).alias("site_quality"))
     pooled = stored(sections.alias("a").join(sites.alias("b"), F.col("a.site").eqNullSafe(F.col("b.site"))).select(
         "a.site", "a.section", "b.site_quality",
         ((F.col("good") + section_weight * F.col("site_quality")) / (F.col("n") + section_weight)).alias("section_quality"),

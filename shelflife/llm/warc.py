@@ -25,8 +25,13 @@ from shelflife.llm.storage import small_batches, text_chunks
 _HIDDEN = "script|style|noscript|template|title|svg"
 _BREAKING = frozenset("address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
                       "hr li main nav ol p pre section table td th tr ul".split())
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|</?([a-z][a-z0-9]*)[^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
-_LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+# What stands inside a tag; a quoted value may hold ">".
+_ATTRIBUTES = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|</?([a-z][a-z0-9]*){_ATTRIBUTES}(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
+# Ends at the next "<", so that unfinished tags are not read again and again.
+_LINK = re.compile(r"""<a\s[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
+_DEFLATED = frozenset(("gzip", "x-gzip", "deflate"))
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
@@ -63,20 +68,51 @@ def http_message(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, colon, value in pairs if colon], payload
 
 
+def content_encodings(headers: list[tuple[str, str]]) -> list[str]:
+    """The encodings of a payload, in the order in which to undo them."""
+    names = [part.strip().lower() for name, value in headers if name.lower() == "content-encoding" for part in value.split(",")]
+    return [name for name in reversed(names) if name not in ("", "identity")]
+
+
+def inflated(data: bytes) -> bytes:
+    """Unpacked gzip (all members), zlib or raw deflate data; what is none of these is taken to be plain.
+
+    A stream that breaks off gives what it holds up to there, a damaged one nothing.
+    """
+    members, rest = [], data
+    try:
+        while rest:
+            stream = zlib.decompressobj(47)
+            members.append(stream.decompress(rest))
+            rest = stream.unused_data
+    except zlib.error:
+        pass
+    if members or data.startswith(b"\x1f\x8b"):
+        return b"".join(members)
+    try:
+        stream = zlib.decompressobj(-zlib.MAX_WBITS)
+        plain = stream.decompress(data)
+        return plain if stream.eof else data
+    except zlib.error:
+        return data
+
+
 def decoded(headers: list[tuple[str, str]], payload: bytes) -> str:
-    """The payload as text: chunks joined, unpacked and decoded by the declared character set."""
+    """The payload as text: chunks joined, unpacked and decoded by the declared character set.
+
+    A payload in an encoding other than gzip or deflate has no text.
+    """
     named = {name.lower(): value.lower() for name, value in headers}
     if "chunked" in named.get("transfer-encoding", ""):
-        joined, rest = [], payload
-        while (size := re.match(rb"([0-9a-fA-F]+)[^\r\n]*\r\n", rest)) and (n := int(size[1], 16)):
-            joined.append(rest[size.end():size.end() + n])
-            rest = rest[size.end() + n + 2:]
+        joined, at = [], 0
+        while (size := _CHUNK.match(payload, at)) and (n := int(size[1], 16)):
+            joined.append(payload[size.end():size.end() + n])
+            at = size.end() + n + 2
         payload = b"".join(joined) or payload
-    if named.get("content-encoding") in ("gzip", "x-gzip", "deflate"):
-        try:
-            payload = zlib.decompressobj(47).decompress(payload)
-        except zlib.error:
+    for encoding in content_encodings(headers):
+        if encoding not in _DEFLATED:
             return ""
+        payload = inflated(payload)
     declared = _CHARSET.search(named.get("content-type", "").encode()) or _CHARSET.search(payload[:2048])
     try:
         return payload.decode(declared[1].decode() if declared else "utf-8", "replace")
@@ -105,6 +141,7 @@ def derived_records(record_id: str, uri: str, date: str, block: bytes) -> list[t
     names = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {record_id}')}>" for kind in ("metadata", "conversion")}
     fields = [("source-block-digest", digest(block)), ("source-payload-digest", digest(payload)), ("http-status", status),
               *((f"http-header-{name.lower()}", value) for name, value in headers),
+              *(("unknown-content-encoding", name) for name in content_encodings(headers) if name not in _DEFLATED),
               ("conversion-record-id", names["conversion"]), *(("outlink", link) for link in links(page, uri))]
     blocks = {"metadata": ("application/warc-fields", "".join(f"{n}: {' '.join(v.split())}\r\n" for n, v in fields)),
               "conversion": ("text/plain; charset=utf-8", plain_text(page))}

@@ -10,6 +10,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelflife.llm.components import connected_components
 from shelflife.llm.license_scan import detect, scan, scan_licences, signatures
@@ -274,11 +275,25 @@ def test_licence_phrases_and_rules(spark):
      "of X may be used to endorse or promote products derived from this software without", "bsd-3-clause"),
     ("This is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
      "the Free Software Foundation, either version 3 of the License", "gpl-3"),
+    ("Licensed under the BSD license", "bsd"), ("Licensed under the BSD 3-Clause license", "bsd-3-clause"), ("Text: CC BY 4.0", "cc-by"),
+    ("Photos CC BY-NC-SA 3.0", "cc-by-nc-sa"), ("Use it under the Apache 2 or MIT licenses", "apache-2,mit"), ("cc by the way", ""),
 ])
 def test_joined_versions_and_licence_texts(text, label):
     assert scan(text.encode(), {})[5] == label
 
 
+def test_sites_weigh_by_how_much_they_differ(spark):
+    texts = [sentence(k, 40) for k in range(400)]
+    docs = documents(spark, texts, [f"s{k % 4}" for k in range(400)]).withColumn("lang", F.lit("en"))
+    rates = {"apart": (0.05, 0.35, 0.65, 0.95), "alike": (0.5,) * 4}
+    spread = {}
+    for name, shares in rates.items():
+        labels = spark.createDataFrame([(k, int(k // 4 < 100 * shares[k % 4])) for k in range(400)], "doc_id long, quality int")
+        found = {r.site_quality for r in score_documents(docs, labels).select("site_quality").distinct().collect()}
+        spread[name] = max(found) - min(found)
+    assert spread["apart"] > 0.8 and spread["alike"] < 0.01
+
+
 def test_classifier_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import time
 import zlib
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.host_reputation import Rule, judge_pages, registered_domain
 from shelflife.llm.vector_search import top_inner_products, whole_vectors
-from shelflife.llm.warc import derive_records, digest, parsed, plain_text
+from shelflife.llm.warc import decoded, derive_records, derived_records, digest, links, parsed, plain_text
 
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/")]
 
@@ -97,3 +99,38 @@ def test_few_and_huge_vectors(spark):
     assert got.keys() == {(0, 1), (0, 2), (2, 0), (2, 1)} and got[0, 1] == 2**63 - 1
     assert top_inner_products(whole_vectors(vectors.where("false")), "true").count() == 0
     assert top_inner_products(whole_vectors(vectors.where("vec_id = 0")), "true").count() == 0
+
+
+def test_unfinished_tags_take_little_time():
+    start = time.perf_counter()
+    for page in ("<a " * 350_000, "<a href=" * 120_000, "<p x='" * 170_000, '<p x="' * 170_001, "<svg " * 200_000):
+        assert links(page[:-1], "http://a.example/") is not None
+        plain_text(page)
+    assert time.perf_counter() - start < 10
+
+
+def test_quoted_values_may_hold_brackets():
+    assert plain_text("""<p data-x='a>b' y="<i>">text</p><p it's>more</p><p z="open>last""") == "text\nmore\nlast"
+
+
+def raw_deflate(data):
+    stream = zlib.compressobj(wbits=-15)
+    return stream.compress(data) + stream.flush()
+
+
+@pytest.mark.parametrize(("encoding", "body", "text"), [
+    ("gzip", gzip.compress(b"one ") + gzip.compress(b"two"), "one two"), ("deflate", zlib.compress(b"whole"), "whole"),
+    ("deflate", raw_deflate(b"raw " * 50), "raw " * 50), ("gzip", b"<p>stored plain</p>", "<p>stored plain</p>"),
+    ("gzip, gzip", gzip.compress(gzip.compress(b"twice")), "twice"), ("identity", b"same", "same"), ("br", b"\x0b\x02\x80abc\x03", ""),
+    ("gzip", b"\x1f\x8b damaged", ""), ("gzip", b"", ""),
+])
+def test_encoded_payloads(encoding, body, text):
+    assert decoded([("Content-Encoding", encoding)], body) == text
+    chunks = b"".join(b"%x\r\n%b\r\n" % (len(body[k:k + 3]), body[k:k + 3]) for k in range(0, len(body), 3)) + b"0\r\n\r\n"
+    assert decoded([("Transfer-Encoding", "chunked"), ("Content-Encoding", encoding)], chunks) == text or not body
+
+
+def test_unknown_encodings_are_named():
+    block = b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n\x0b\x02\x80abc\x03"
+    metadata, conversion = derived_records("<urn:x>", "http://a.example/", "2024-01-01T00:00:00Z", block)
+    assert "unknown-content-encoding: br\r\n" in metadata[6] and conversion[6] == ""
