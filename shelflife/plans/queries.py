@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.columns import category_key, month_start, state_key, utc_date
 from shelflife.operators import bands
 from shelflife.operators import bootstrap as boot
+from shelflife.operators import catalogue
 from shelflife.operators import classifier
 from shelflife.operators import comparison as cmp
 from shelflife.operators import estimators as est
@@ -71,6 +72,11 @@ def typed_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return tb.typed_products(tb.read_raw(spark, source_dir, tb.PRODUCTS))
 
 
+def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per catalogue product, with conflicting versions settled and missing categories filled."""
+    return catalogue.settle_products(typed_products(spark, source_dir))
+
+
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return tb.rejected_rows(tb.read_raw(spark, source_dir, tb.RETURNS), tb.read_raw(spark, source_dir, tb.STATUSES))
 
@@ -252,7 +258,7 @@ def _report_job(spark: SparkSession, source_dir: str, name: str, build) -> DataF
     out = run_dir(spark, name)
     tb.rejected_rows(raw.returns, raw.statuses).write.parquet(f"{out}/quarantine")
     report = build(rp.subject_table(raw))
-    write_report(report, f"{out}/report")
+    write_report(report, f"{out}/report", "row_num")
     return read_report(spark, f"{out}/report", report.schema)
 
 
@@ -424,7 +430,7 @@ def csv_result_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the daily report as one ordered CSV file and return the file read back."""
     report = rp.km_report(_subjects(spark, source_dir))
     path = f"{run_dir(spark, 'csv_result_export')}/report"
-    write_report(report, path)
+    write_report(report, path, "row_num")
     return read_report(spark, path, report.schema)
 
 

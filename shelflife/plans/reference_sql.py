@@ -86,6 +86,24 @@ TYPED_RETURNS_SQL = "WITH" + TYPED_CTES + "\nSELECT * FROM typed_returns"
 TYPED_STATUSES_SQL = "WITH" + TYPED_CTES + "\nSELECT * FROM typed_statuses"
 TYPED_PRODUCTS_SQL = "WITH" + TYPED_CTES + "\nSELECT * FROM typed_products"
 
+PRODUCT_MASTER_SQL = "WITH" + TYPED_CTES + f""",
+keyed AS (
+  SELECT product_id, {_CATEGORY_KEY.replace('{c}', 'category')} AS cat, {_CATEGORY_KEY.replace('{c}', 'sub_category')} AS sub
+  FROM typed_products
+),
+versions AS (
+  SELECT product_id, count(*) AS n_versions,
+         CASE WHEN count(DISTINCT cat) = 1 THEN any_value(cat) END AS cat, CASE WHEN count(DISTINCT sub) = 1 THEN any_value(sub) END AS sub
+  FROM keyed GROUP BY product_id
+),
+ranked AS (
+  SELECT sub, cat, row_number() OVER (PARTITION BY sub ORDER BY count(*) DESC, cat) AS place
+  FROM keyed WHERE sub IS NOT NULL AND cat IS NOT NULL GROUP BY sub, cat
+)
+SELECT v.product_id, coalesce(v.cat, r.cat) AS category_key, v.sub AS sub_category_key,
+       CASE WHEN v.cat IS NOT NULL THEN 'own' WHEN r.cat IS NOT NULL THEN 'sub_category' ELSE 'none' END AS category_source, v.n_versions
+FROM versions v LEFT JOIN ranked r ON r.sub = v.sub AND r.place = 1"""
+
 REJECTED_ROWS_SQL = f"""
 SELECT 'product_returns' AS source_table,
        CASE WHEN return_id IS NULL THEN 'null_key' ELSE 'bad_date' END AS reason,

@@ -30,16 +30,15 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         for f in RAW_SCHEMAS[table].fields))
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write a report as one CSV file with a header, rows in the report's order.
+def write_report(report: DataFrame, path: str, *order: str) -> None:
+    """Write a report as one CSV file with a header, rows sorted by the columns ``order``.
 
-    The report must already be sorted; ``coalesce(1)`` concatenates the sorted
-    partitions in order into a single writer task. Reports are aggregated
-    tables (one row per age or bin and group), so one task suffices. Doubles
+    Reports are aggregated tables (one row per age or bin and group), so one
+    task sorts and writes them. Doubles
     are written in their shortest exact form, infinities as ``Infinity``,
     nulls as empty fields. Fails if ``path`` exists.
     """
-    report.coalesce(1).write.option("header", True).csv(path)
+    report.repartition(1).sortWithinPartitions(*order).write.option("header", True).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
