@@ -26,8 +26,10 @@ from shelflife.operators import matching
 from shelflife.operators import models
 from shelflife.operators import quality as qa
 from shelflife.operators import recurrence
+from shelflife.operators import revisions
 from shelflife.operators import risk
 from shelflife.operators import spells as sp
+from shelflife.operators import stage_times
 from shelflife.operators import status as st
 from shelflife.operators import status_panel
 from shelflife.operators import summaries as sm
@@ -41,7 +43,8 @@ from shelflife.sources.ingest import ingest, store_panel
 from shelflife.streaming.buckets import BucketStore
 
 
-# The last day of the status change feed.
+# The first and last day of the status change feed.
+FEED_START = dt.date(2024, 9, 20)
 FEED_END = dt.date(2024, 12, 31)
 
 
@@ -421,6 +424,15 @@ def sales_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.backtest_sales(spells, "category_key", forecast.month_ends(dt.date(2023, 12, 31), sp.AS_OF), known_until=sp.AS_OF)
 
 
+def survival_report_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The time-to-sale curve as recorded at each past month end beside the one that today's records give for that day."""
+    raw = _raw(spark, source_dir)
+    returned = tb.screen_returns(raw.returns).groupBy("return_id").agg(utc_date(F.min("ingested_at")).alias("return_recorded"))
+    stated = tb.screen_statuses(raw.statuses).groupBy("return_id").agg(utc_date(F.min("updated_at")).alias("status_recorded"))
+    spells = _spells(spark, source_dir).join(returned, "return_id").join(stated, "return_id", "left")
+    return revisions.compare_revisions(spells, forecast.month_ends(dt.date(2023, 12, 31), sp.AS_OF), (30, 60, 90, 120))
+
+
 def daily_shelf_census(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return sm.daily_shelf_census(rp.subject_table(raw), raw.calendar)
@@ -483,6 +495,15 @@ def status_shares_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
     return transitions.state_shares(moves)
 
 
+def refurbishment_and_shelf_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long items take from their return to the shelf, and from the shelf to their sale.
+
+    Only items put on the shelf while the feed ran are counted, as the snapshot does not tell when earlier ones were.
+    """
+    stages = stage_times.item_stages(typed_returns(spark, source_dir), return_status_history(spark, source_dir), FEED_START, FEED_END)
+    return stage_times.waiting_shares(stages)
+
+
 # ---------------------------------------------------------------- data quality
 
 def lost_return_matches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -510,6 +510,39 @@ SELECT t.cut_off, t.g AS category_key, count(*) FILTER (WHERE NOT t.sold) AS n_o
 FROM stood t LEFT JOIN expected e ON e.cut_off = t.cut_off AND e.g IS NOT DISTINCT FROM t.g
 GROUP BY t.cut_off, t.g"""
 
+SURVIVAL_REPORT_REVISIONS_SQL = "WITH" + PANEL_CTES + """,
+grid AS (
+  SELECT last_day(CAST(m AS DATE)) AS cut_off, CAST(h AS INTEGER) AS horizon_days
+  FROM (SELECT unnest(generate_series(DATE '2023-12-01', DATE '2024-09-01', INTERVAL 1 MONTH)) AS m), (SELECT unnest([30, 60, 90, 120]) AS h)
+),
+recorded AS (
+  SELECT w.*, (r.ingested_at AT TIME ZONE 'UTC')::DATE AS arrived, (s.updated_at AT TIME ZONE 'UTC')::DATE AS stated
+  FROM windowed w JOIN typed_returns r USING (return_id) LEFT JOIN typed_statuses s USING (return_id)
+  WHERE w.status IN ('sold', 'inshelf') AND w.return_date <= w.end_date
+),
+curves AS (
+  SELECT c.cut_off, k.curve, w.return_date, w.end_date,
+         w.status = 'sold' AND w.end_date <= c.cut_off AND (k.curve = 'revised' OR w.stated <= c.cut_off) AS sold
+  FROM recorded w JOIN (SELECT DISTINCT cut_off FROM grid) c ON w.return_date <= c.cut_off
+  JOIN (VALUES ('revised'), ('published')) k(curve) ON k.curve = 'revised' OR w.arrived <= c.cut_off
+),
+aged AS (SELECT cut_off, curve, sold, date_diff('day', return_date, CASE WHEN sold THEN end_date ELSE cut_off END) AS age FROM curves),
+factors AS (
+  SELECT a.cut_off, a.curve, a.age, 1 - a.d / (SELECT count(*) FROM aged b
+         WHERE b.cut_off = a.cut_off AND b.curve = a.curve AND b.age >= a.age)::DOUBLE AS stays
+  FROM (SELECT cut_off, curve, age, count(*) AS d FROM aged WHERE sold GROUP BY ALL) a
+),
+points AS (
+  SELECT g.cut_off, g.horizon_days, k.curve,
+         (SELECT count(*) FROM aged a WHERE a.cut_off = g.cut_off AND a.curve = k.curve) AS n,
+         CASE WHEN EXISTS (SELECT 1 FROM aged a WHERE a.cut_off = g.cut_off AND a.curve = k.curve AND a.age >= g.horizon_days)
+              THEN coalesce((SELECT product(stays) FROM factors f
+                             WHERE f.cut_off = g.cut_off AND f.curve = k.curve AND f.age <= g.horizon_days), 1.0) END AS s
+  FROM grid g CROSS JOIN (VALUES ('revised'), ('published')) k(curve)
+)
+SELECT p.cut_off, p.horizon_days, p.n AS n_published, r.n AS n_revised, p.s AS survival_published, r.s AS survival_revised
+FROM points p JOIN points r USING (cut_off, horizon_days) WHERE p.curve = 'published' AND r.curve = 'revised'"""
+
 DAILY_SHELF_CENSUS_SQL = "WITH" + PANEL_CTES + """
 SELECT cal_day, CAST(count(*) AS BIGINT) AS n_on_shelf,
        CAST(count(*) FILTER (WHERE status = 'sold' AND completion_date = cal_day) AS BIGINT) AS n_sold_today
@@ -572,6 +605,35 @@ SELECT return_id, status, completion_date, updated_at AS valid_from, lead(update
 FROM begun WINDOW w AS (PARTITION BY return_id ORDER BY updated_at)"""
 
 
+REFURBISHMENT_AND_SHELF_TIMES_SQL = "WITH" + TYPED_CTES + f""",
+history AS ({RETURN_STATUS_HISTORY_SQL}),
+opened AS (
+  SELECT return_id, valid_from, (valid_from AT TIME ZONE 'UTC')::DATE AS shelf_day FROM history h
+  WHERE status = 'Open' AND NOT EXISTS (SELECT 1 FROM history e WHERE e.return_id = h.return_id AND e.valid_from < h.valid_from)
+),
+items AS (
+  SELECT r.return_date, o.shelf_day,
+         (SELECT min((c.valid_from AT TIME ZONE 'UTC')::DATE) FROM history c
+          WHERE c.return_id = o.return_id AND c.status = 'Closed' AND c.valid_from > o.valid_from) AS sale_day
+  FROM typed_returns r JOIN opened o USING (return_id)
+  WHERE o.shelf_day BETWEEN DATE '2024-09-20' AND DATE '2024-12-31' AND r.return_date <= o.shelf_day
+),
+stages AS (
+  SELECT 'refurbishment' AS stage, shelf_day - return_date AS days, TRUE AS done FROM items
+  UNION ALL
+  SELECT 'shelf', CASE WHEN sale_day <= DATE '2024-12-31' THEN sale_day ELSE DATE '2024-12-31' END - shelf_day,
+         coalesce(sale_day <= DATE '2024-12-31', FALSE) FROM items
+),
+steps AS (
+  SELECT stage, days, count(*) FILTER (WHERE done) AS d,
+         (SELECT count(*) FROM stages o WHERE o.stage = s.stage AND o.days >= s.days) AS n
+  FROM stages s GROUP BY stage, days
+)
+SELECT stage, CAST(days AS INTEGER) AS duration_days, n AS n_at_risk, d AS n_events,
+       (SELECT product(1 - e.d / e.n::DOUBLE) FROM steps e WHERE e.stage = t.stage AND e.days <= t.days) AS share_waiting
+FROM steps t"""
+
+
 # ---------------------------------------------------------------- data quality
 
 REPEAT_RETURN_PRODUCTS_SQL = "WITH" + TYPED_CTES + """
