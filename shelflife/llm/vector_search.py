@@ -2,7 +2,8 @@
 
 Vectors are sorted by length into blocks, longest first. Every query first meets the
 longest vectors, which gives it a score to beat; a block, or a run of vectors within one,
-is skipped when the product of the lengths cannot reach that score. What remains is
+is skipped when the product of the lengths cannot reach that score. Queries that need vectors
+of about the same length are searched together, and a block goes only to those it may matter to. What remains is
 bounded more tightly in the axes of greatest spread: the products along the first few
 axes plus the lengths of the rests. Only vectors that may still matter are scored in full.
 """
@@ -105,6 +106,23 @@ def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int, axes: np.n
     return pd.DataFrame({"query_id": own[row], "vec_id": best_id[row, place], "score": best_score[row, place]})
 
 
+def parts_by_reach(queries: DataFrame, parts: int) -> DataFrame:
+    """Deal queries to a ``part`` each, so that those of a part need vectors of about the same length to beat their ``bar``."""
+    return queries.repartitionByRange(parts, F.try_divide("bar", "norm"), "vec_id").withColumn("part", F.spark_partition_id())
+
+
+def blocks_in_reach(queries: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each query once for every ``block`` of ``heads`` whose ``longest`` vector may reach its ``bar``."""
+    lengths = heads.agg(F.collect_list(F.struct("block", "longest"))).scalar()
+    return queries.select("*", F.inline(lengths)).where(F.col("longest") * F.col("norm") * (1 + 1e-9) + 1 >= F.col("bar")).drop("longest")
+
+
+def sent_blocks(blocks: DataFrame, queries: DataFrame) -> DataFrame:
+    """The vectors of each block once for every ``part`` with a query that the block may matter to."""
+    wanted = queries.select("block", "part").distinct().groupBy("block").agg(F.collect_list("part").alias("parts"))
+    return blocks.join(wanted, "block").withColumn("part", F.explode("parts")).drop("parts")
+
+
 def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, block_rows: int = 16_384,
                        query_rows: int = 1_024, first_axes: int = 16) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query.
@@ -122,8 +140,8 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, block_row
     heads = stored(blocks.groupBy("block").agg(F.max("norm").alias("longest")), "block-lengths")
     asked = vectors.where(is_query)
     parts = max(1, -(-asked.count() // query_rows))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>"))
+    first = heads.agg(F.min("block")).scalar()
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def search(queries: DataFrame, among: DataFrame) -> DataFrame:
         def run(key, left, right):
@@ -131,17 +149,15 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10, block_row
                 return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
             return best_in_block(left, right, k, axes, first_axes)
 
-        return queries.groupBy("block", "part").cogroup(among.withColumn("part", every_part).groupBy("block", "part")).applyInPandas(
+        return queries.groupBy("block", "part").cogroup(among.groupBy("block", "part")).applyInPandas(
             run, "query_id long, vec_id long, score long")
 
-    first = heads.agg(F.min("block")).scalar()
-    opening = stored(search(asked.withColumn("bar", F.lit(float("-inf"))).withColumn("block", first),
-                            blocks.where(F.col("block") == first)), "first-scores")
+    opening = stored(search(
+        asked.select("*", F.lit(float("-inf")).alias("bar"), first.alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part")),
+        blocks.where(F.col("block") == first).withColumn("part", every_part)), "first-scores")
     bars = opening.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("bar"))
-    others = heads.where(F.col("block") != first).agg(F.collect_list(F.struct("block", "longest"))).scalar()
-    later = asked.join(bars, asked["vec_id"] == bars["query_id"], "left").drop("query_id").withColumn(
-        "bar", F.coalesce("bar", F.lit(float("-inf")))).select("*", F.inline(others)).where(
-        F.col("longest") * F.col("norm") * (1 + 1e-9) + 1 >= F.col("bar")).drop("longest")
+    barred = asked.join(bars, asked["vec_id"] == bars["query_id"], "left").drop("query_id").withColumn("bar", F.coalesce("bar", F.lit(float("-inf"))))
+    later = blocks_in_reach(stored(parts_by_reach(barred, parts), "query-parts"), heads.where(F.col("block") != first))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = opening.unionByName(search(later, blocks.where(F.col("block") != first)))
+    found = opening.unionByName(search(later, sent_blocks(blocks, later)))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

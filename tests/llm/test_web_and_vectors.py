@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflife.llm.host_reputation import Rule, judge_pages, registered_domain
-from shelflife.llm.vector_search import top_inner_products, whole_vectors
+from shelflife.llm.storage import stored
+from shelflife.llm.vector_search import blocks_in_reach, parts_by_reach, sent_blocks, top_inner_products, whole_vectors
 from shelflife.llm.warc import decoded, derive_records, derived_records, digest, links, parsed, plain_text
 
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/")]
@@ -92,6 +93,20 @@ def test_best_products_match_all_products(spark, block_rows):
     assert got == sorted(want)
 
 
+def test_blocks_go_only_to_queries_they_may_matter_to(spark):
+    blocks = spark.range(80).selectExpr("id as vec_id", "cast(id div 10 as int) as block", "100D / (1 + id div 10) as norm")
+    heads = blocks.groupBy("block").agg(F.max("norm").alias("longest"))
+    queries = spark.range(64).selectExpr("id as vec_id", "10D as norm", "10D * (10 + id) as bar")
+    later = blocks_in_reach(stored(parts_by_reach(queries, 8), "query-parts"), heads)
+    # A query needs vectors of length 10 and more, up to 73; the 8 blocks have lengths 100, 50, 33 and so on.
+    want = {(q, b) for q in range(64) for b in range(8) if 10 * 100 / (1 + b) + 1 >= 10 * (10 + q)}
+    assert {(r.vec_id, r.block) for r in later.collect()} == want
+    sent = [(r.vec_id, r.part) for r in sent_blocks(blocks, later).collect()]
+    assert len(sent) == len(set(sent)) < 80 * 8 / 2
+    part_of = {r.vec_id: r.part for r in later.collect()}
+    assert {(10 * b + i, part_of[q]) for q, b in want for i in range(10)} == set(sent)
+
+
 def test_few_and_huge_vectors(spark):
     rows = [(0, [1e18, 1.0]), (1, [1e18, -1.0]), (2, [0.5, 0.5])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
