@@ -19,7 +19,7 @@ from shelflife.llm.mixing import mix_documents, nearest_subset
 from shelflife.llm.near_dedup import near_duplicates
 from shelflife.llm.packing import pack_documents, plan_sequences
 from shelflife.llm.quality_classifier import score_documents
-from shelflife.llm.quality_rules import judge_documents
+from shelflife.llm.quality_rules import judge_documents, peer_distances
 from tests.llm.rows import documents, odd_texts, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,6 +78,41 @@ def test_words_said_several_times_in_a_row_are_rejected(spark):
     assert {r.n_echoes >= 50 and not r.base_failed for r in found if r.doc_id in junk} == {True}
 
 
+def direct_distances(x, noise):
+    """Distance of each row of two numbers from the mean of the nearest three quarters, found in three steps."""
+    def at(values, share):
+        return np.sort(values)[int(np.ceil(share * len(values))) - 1]
+
+    # The covariance of the central three quarters of a normal plane is that much smaller than the whole one.
+    correction = 0.75 / (1 - 0.25 * (1 + np.log(4)))
+    center = np.array([at(v, 0.5) for v in x.T])
+    covariance = np.diag([max((at(v, 0.75) - at(v, 0.25)) / 1.349, noise[i]) ** 2 for i, v in enumerate(x.T)])
+    for _ in range(3):
+        off = x - center
+        squared = np.einsum("ij,jk,ik->i", off, np.linalg.inv(covariance), off)
+        central = x[squared <= at(squared, 0.75)]
+        center, covariance = central.mean(0), np.cov(central.T, bias=True) * correction + np.diag(np.square(noise))
+    off = x - center
+    return np.sqrt(np.einsum("ij,jk,ik->i", off, np.linalg.inv(covariance), off))
+
+
+def test_distances_from_peers_match_a_direct_computation(spark):
+    draw, noise = np.random.default_rng(11), (0.05, 0.1)
+    # Two small sources of one language are peers of each other; a language with few texts has its own ones only.
+    peers = [[("en", "a")] * 300, [("en", "b")] * 20 + [("en", None)] * 25, [(None, "c")] * 12]
+    rows, want = [], {}
+    for k, group in enumerate(peers):
+        x = draw.normal(size=(len(group), 2)) @ draw.normal(size=(2, 2)) + k
+        x[:len(x) // 10] += 30
+        for (lang, source), own, distance in zip(group, x, direct_distances(x, noise), strict=True):
+            want[len(rows)] = distance
+            rows.append((len(rows), lang, source, own.tolist()))
+    vectors = spark.createDataFrame(rows, "doc_id long, lang string, source string, x array<double>")
+    found = {r.doc_id: r.distance for r in peer_distances(vectors, noise, min_peers=40).collect()}
+    assert found == pytest.approx(want, rel=1e-6)
+    assert min(found[i] for i in range(30)) > 7
+
+
 def direct_line_removal(texts, min_words):
     """Every run of lines with enough words, by comparing all of them."""
     lines = {i: [x for x in (t or "").split("\n") if WORD.search(x)] for i, t in enumerate(texts)}
@@ -282,6 +317,25 @@ def test_joined_versions_and_licence_texts(text, label):
     assert scan(text.encode(), {})[5] == label
 
 
+def test_of_overlapping_licence_detections_the_surest_and_longest_stays():
+    draw = random.Random(2)
+    phrases = ("licensed under the", "under the", "subject to", "spdx license identifier", "license", "licenses", "see the license file", "or", "and",
+               "mit", "apache 2 0", "cc by nc sa 4 0", "cc by", "gnu general public license", "gpl v3", "lgplv3", "bsd 3 clause", "new bsd", "version 2")
+    seen = 0
+    for _ in range(300):
+        line = f" {' '.join(draw.choices(phrases, k=20))} ".encode()
+        left = [(m.start(), m.end(), rule) for rule in signatures() for m in rule.pattern.finditer(line)]
+        want = []
+        while left:
+            best = min(left, key=lambda h: (-h[2].confidence, h[0] - h[1], h[2].rank, h[0]))
+            want.append(best)
+            seen += len(left) - 1
+            left = [h for h in left if h[1] <= best[0] or h[0] >= best[1]]
+            seen -= len(left)
+        assert detect(line, set(line.split())) == want
+    assert seen > 100
+
+
 def test_sites_weigh_by_how_much_they_differ(spark):
     texts = [sentence(k, 40) for k in range(400)]
     docs = documents(spark, texts, [f"s{k % 4}" for k in range(400)]).withColumn("lang", F.lit("en"))

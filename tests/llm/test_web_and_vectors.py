@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelflife.llm.host_reputation import Rule, judge_pages, registered_domain
+from shelflife.llm.host_reputation import Rule, host_reputations, judge_pages, registered_domain
 from shelflife.llm.storage import stored
 from shelflife.llm.vector_search import blocks_in_reach, parts_by_reach, sent_blocks, top_inner_products, whole_vectors
 from shelflife.llm.warc import decoded, derive_records, derived_records, digest, links, parsed, plain_text
@@ -40,6 +40,46 @@ def test_bad_hosts_are_blocked_and_sparse_ones_follow_their_domain(spark):
     assert got[0].good_share < got[240].good_share < got[242].good_share < got[50].good_share
 
 
+def direct_strength(groups):
+    """Weight of a prior in pages, from how much the shares of ``(n, good)`` differ beyond chance."""
+    n, good = np.array([g for g in groups if g[0]], float).T
+    p = good.sum() / n.sum()
+    chance, free = p * (1 - p), len(n) - 1
+    alike = ((n * (good / n - p) ** 2).sum() - chance * free) / (chance * (n.sum() - (n ** 2).sum() / n.sum() - free)) if free else 0
+    return min(max(1 / max(alike, 1e-9) - 1, 1.0), 1000.0)
+
+
+def test_posterior_means_and_bounds_match_a_direct_computation(spark):
+    draw = np.random.default_rng(9)
+    hosts = {}
+    for suffix, rate in (("com", 0.9), ("org", 0.6), ("io", 0.3)):
+        for d in range(6):
+            share = np.clip(rate + draw.normal(0, 0.1), 0, 1)
+            for h in range(5):
+                n = int(draw.integers(0, 40))
+                hosts[f"h{h}.d{d}.{suffix}"] = n, int(draw.binomial(n, share))
+    totals = [hosts]
+    for _ in range(2):  # hosts to domains, domains to suffixes
+        above = {}
+        for name, (n, good) in totals[-1].items():
+            key = name.split(".", 1)[1]
+            above[key] = above.get(key, (0, 0))[0] + n, above.get(key, (0, 0))[1] + good
+        totals.append(above)
+    n, good = map(sum, zip(*hosts.values(), strict=True))
+    shares = {"": (good + 1) / (n + 2)}
+    for level in reversed(totals):
+        strength = direct_strength(level.values())
+        for name, (n, good) in level.items():
+            shares[name] = (good + strength * shares[name.split(".", 1)[1] if "." in name else ""]) / (n + strength)
+    rows = spark.createDataFrame([(h, *counts) for h, counts in hosts.items()], "host string, n long, good long")
+    found = {r.host: r for r in host_reputations(rows).collect()}
+    assert found.keys() == hosts.keys()
+    for host, (n, _) in hosts.items():
+        mean = shares[host]
+        assert found[host].good_share == pytest.approx(mean)
+        assert found[host].upper_bound == pytest.approx(min(1, mean + 2 * (mean * (1 - mean) / (n + strength + 1)) ** 0.5))
+
+
 def test_registered_domains(spark):
     hosts = {"a.b.example.com": "example.com", "x.shop.co.uk": "shop.co.uk", "10.0.0.1": "10.0.0.1", "localhost": "localhost", "u@w.org:80": "w.org", "": ""}
     rows = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", registered_domain(F.col("host")).alias("d")).collect()
