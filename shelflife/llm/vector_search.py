@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.llm.storage import stored
+from shelflife.llm.storage import small_batches, stored
 
 LONG_MAX = 2**63 - 1
 RUN = 2048
@@ -36,24 +36,34 @@ def whole_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
         "norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)))
 
 
-def spread_axes(vectors: DataFrame) -> np.ndarray:
-    """Orthonormal axes, those of greatest spread first, from the sum of outer products of all vectors."""
+def spread_axes(vectors: DataFrame, adders: int = 16) -> np.ndarray:
+    """Orthonormal axes, those of greatest spread first, from the sum of outer products of all vectors.
+
+    Each task adds up its own vectors to one matrix; ``adders`` tasks add up these, and one more theirs.
+    """
 
     def products(batches):
         total = None
-        for batch in batches:
-            v = np.stack(batch["v"].to_numpy()) if len(batch) else np.zeros((0, 0))
+        for v in (np.stack(batch["v"].to_numpy()) for batch in batches if len(batch)):
             v = v / max(1.0, np.abs(v).max(initial=0.0))
             total = v.T @ v if total is None else total + v.T @ v
         if total is not None:
-            i, j = np.indices(total.shape)
-            yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "s": total.ravel()})
-
-    rows = vectors.select("v").mapInPandas(products, "i int, j int, s double").groupBy("i", "j").agg(F.sum("s").alias("s")).collect()
-    width = int(len(rows) ** 0.5)
-    gram = np.zeros((width, width))
-    for row in rows:
-        gram[row.i, row.j] = row.s
+            yield pd.DataFrame({"matrix": [total.tobytes()]})
+
+    def added(batches):
+        total = None
+        for matrix in (np.frombuffer(m) for batch in batches for m in batch["matrix"]):
+            total = matrix if total is None else total + matrix
+        if total is not None:
+            yield pd.DataFrame({"matrix": [total.tobytes()]})
+
+    sums = stored(vectors.select("v").mapInPandas(products, "matrix binary"), "outer-products")
+    with small_batches(vectors.sparkSession, 8):
+        rows = sums.repartition(adders).mapInPandas(added, "matrix binary").repartition(1).mapInPandas(added, "matrix binary").collect()
+    if not rows:
+        return np.zeros((0, 0))
+    gram = np.frombuffer(rows[0].matrix)
+    gram = gram.reshape(int(len(gram) ** 0.5), -1)
     return np.linalg.eigh((gram + gram.T) / 2)[1][:, ::-1]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.host_reputation import Rule, host_reputations, judge_pages, registered_domain
 from shelflife.llm.storage import stored
-from shelflife.llm.vector_search import blocks_in_reach, parts_by_reach, sent_blocks, top_inner_products, whole_vectors
+from shelflife.llm.vector_search import blocks_in_reach, parts_by_reach, sent_blocks, spread_axes, top_inner_products, whole_vectors
 from shelflife.llm.warc import decoded, derive_records, derived_records, digest, links, parsed, plain_text
 
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/")]
@@ -147,6 +147,14 @@ def test_blocks_go_only_to_queries_they_may_matter_to(spark):
     assert {(10 * b + i, part_of[q]) for q, b in want for i in range(10)} == set(sent)
 
 
+def test_axes_of_greatest_spread(spark):
+    data = np.random.default_rng(3).normal(size=(500, 4)) @ np.diag([0.01, 0.2, 0.03, 0.1]) @ np.linalg.qr(np.arange(16).reshape(4, 4) ** 2 % 7 + np.eye(4))[0]
+    vectors = spark.createDataFrame([(v.tolist(),) for v in data], "v array<double>")
+    want = np.linalg.eigh(data.T @ data)[1][:, ::-1]
+    np.testing.assert_allclose(np.abs(spread_axes(vectors.repartition(30)).T @ want), np.eye(4), atol=1e-9)
+    assert spread_axes(vectors.where("false")).shape == (0, 0)
+
+
 def test_few_and_huge_vectors(spark):
     rows = [(0, [1e18, 1.0]), (1, [1e18, -1.0]), (2, [0.5, 0.5])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
