@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from shelflife.plans import queries as q
 from shelflife.session import versions
 
@@ -14,6 +18,12 @@ def test_runs_replace_stored_tables(spark, data_dir, scratch_dir):
         assert versions(spark, f"{scratch_dir}/{name}") == [0, 1]
 
 
+def test_panel_is_stored_without_statistics_that_help_no_reader(spark, data_dir, scratch_dir):
+    q.unified_return_dataset(spark, str(data_dir / "sf0.001"), scratch_dir)
+    groups = [pq.ParquetFile(f).metadata.row_group(0) for f in Path(scratch_dir).glob("version=0/panel/*.parquet") if pq.ParquetFile(f).metadata.num_row_groups]
+    assert groups and not any(g.column(k).is_stats_set for g in groups for k in range(g.num_columns))
+
+
 def test_same_feed_changes_no_status(spark, data_dir, scratch_dir):
     runs = [sorted(map(str, q.status_snapshot_merge(spark, str(data_dir / "odd"), scratch_dir).collect())) for _ in range(2)]
     assert runs[0] == runs[1]
