@@ -1,9 +1,11 @@
-"""How the daily panel grows out of its spells."""
+"""How the daily panel grows out of its spells: by slices of the calendar, in many tasks."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shelflife.operators import spells as sp
 
 DAY = dt.date(2024, 3, 1)
@@ -31,3 +33,9 @@ def test_days_come_with_their_flags_and_without_a_lookup_each(spark):
     assert got == sorted(want)
     plan = days._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan[:plan.index("Generate")]
+
+
+def test_days_are_made_in_as_many_tasks_as_a_shuffle_has_partitions(spark):
+    merged = _spells(spark).groupBy("product_id").agg(F.min("return_date").alias("return_date"), F.max("end_date").alias("end_date"))
+    days = sp.expand_days(merged, _calendar(spark))
+    assert days.select(F.spark_partition_id().alias("task")).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
