@@ -183,6 +183,15 @@ def test_lost_returns_find_their_product(spark):
     assert found == want
 
 
+def test_only_products_that_share_half_a_code_are_compared(spark):
+    draw = random.Random(5)
+    known = ["".join(draw.choice("abcdefgh") for _ in range(12)) for _ in range(300)]
+    lost = [c[:k] + x + c[k + cut:] for c, k, x, cut in zip(known[:40], [*range(12)] * 4, ["", "z", "z"] * 14, [1, 1, 0] * 14)]
+    left = q.matching.sharing_half(spark.createDataFrame([(c,) for c in known], "known string"), "known",
+                                   spark.createDataFrame([(c,) for c in lost], "lost string"), "lost")
+    assert sorted(r.known for r in left.collect()) == sorted(known[:40])
+
+
 @SCALES
 def test_lost_returns_are_those_without_a_product(spark, data_dir, scale):
     folder = str(data_dir / scale)
