@@ -154,15 +154,15 @@ def named_runs(ranks: DataFrame, half: int) -> DataFrame:
             "doc_id", "piece").mapInArrow(run, "doc_id long, piece long, n int, head long, tail long, shortest int, longest int")
 
 
-def doubled_runs(ranks: DataFrame, longest: int) -> DataFrame:
+def doubled_runs(ranks: DataFrame, longest: int, places: int) -> DataFrame:
     """``doc_id, piece, n, head, tail`` of all runs to compare, by prefix doubling.
 
-    ``ranks`` holds the pieces that occur twice, with ``rank`` giving any order of their texts. Each round ranks
+    ``ranks`` holds the ``places`` of pieces that occur twice, with ``rank`` giving any order of their texts. Each round ranks
     the runs of twice as many pieces that occur twice, where a longer run still needs them.
     """
     half, named = 1, None
     while True:
-        found = stored(named_runs(ranks, half), "run-names", PIECE_ROWS)
+        found = stored(named_runs(ranks, half), "run-names", PIECE_ROWS, 2 * places)
         runs = found.where("n > 0").select("doc_id", "piece", "n", "head", "tail")
         named = runs if named is None else named.union(runs)
         half *= 2
@@ -171,8 +171,10 @@ def doubled_runs(ranks: DataFrame, longest: int) -> DataFrame:
         pairs = found.where("n = 0")
         twice = pairs.groupBy("head", "tail").agg(F.count("*").alias("places")).where("places > 1")
         # Ids grow with the sorted order of pairs, over all partitions.
-        order = stored(twice.orderBy("head", "tail").select("head", "tail", F.monotonically_increasing_id().alias("rank")), "pair-order")
-        if order.isEmpty():
+        order = stored(twice.orderBy("head", "tail").select("head", "tail", "places", F.monotonically_increasing_id().alias("rank")),
+                       "pair-order", most_rows=places)
+        places = order.agg(F.sum("places")).first()[0]
+        if not places:
             return named
         ranks = pairs.join(order, ["head", "tail"])
 
@@ -187,17 +189,18 @@ def whole_copies(docs: DataFrame) -> DataFrame:
 def copied_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, runs``: the runs (``piece, n``) of each document that stand earlier in the corpus; ``n`` may go past the text's end."""
     # All of a copied text goes if it has enough words, so only one of equal texts is compared with others.
-    whole = bounded_broadcast(stored(whole_copies(docs), "whole-copies").withColumn("copied", F.lit(True)), MAX_BROADCAST_COPIES)
+    whole = bounded_broadcast(stored(whole_copies(docs), "whole-copies", most_rows=docs.count()).withColumn("copied", F.lit(True)), MAX_BROADCAST_COPIES)
     first = F.col("piece") % 2**31 == 0
     found = stored(corpus_pieces(docs, min_words).withColumn("text_crc", F.shiftright("piece", 31)).join(whole, ["doc_id", "text_crc"], "left").where(
         F.col("copied").isNull() | first).drop("text_crc"), "corpus-pieces")
     emptied = found.where("copied").select("doc_id", "piece", F.lit(TO_THE_END).alias("n"))
     pieces = found.where("copied is null").drop("copied")
-    twice = stored(pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "repeated-pieces")
+    twice = stored(pieces.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1"), "repeated-pieces")
+    places = twice.agg(F.sum("n")).first()[0] or 0
     # A piece has one word at least, so no run needs more pieces than words.
-    named = doubled_runs(pieces.join(twice, "rank"), min_words)
+    named = doubled_runs(pieces.join(twice, "rank"), min_words, places)
     intervals = stored(named.groupBy("n", "head", "tail").agg(
-        F.min(F.struct("doc_id", "piece")).alias("original"), F.count("*").alias("places")).where("places > 1"), "prefix-intervals")
+        F.min(F.struct("doc_id", "piece")).alias("original"), F.count("*").alias("places")).where("places > 1"), "prefix-intervals", most_rows=places)
     copies = named.join(intervals, ["n", "head", "tail"]).where(F.struct("doc_id", "piece") > F.col("original"))
     return copies.select("doc_id", "piece", "n").union(emptied).groupBy("doc_id").agg(F.collect_set(F.struct("piece", "n")).alias("runs"))
 

@@ -116,11 +116,12 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rep
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     # The last bits of a seeded hash deal the documents of a length into buckets, so that no length is ranked in one task.
     sized = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("draw")), "document-sizes")
+    n = sized.count()
     bucketed = sized.withColumn("bucket", F.pmod("draw", F.lit(HASH_BUCKETS)))
-    buckets = stored(bucketed.groupBy("source", "size", "bucket").agg(F.count("*").alias("n")), "size-buckets")
+    buckets = stored(bucketed.groupBy("source", "size", "bucket").agg(F.count("*").alias("n")), "size-buckets", most_rows=n)
     lengths = buckets.groupBy("source", "size").agg(F.sum("n").alias("n"))
     targets = stored(source_targets(
-        lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")), weights, max_repeats), "source-targets")
+        lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")), weights, max_repeats), "source-targets", most_rows=n)
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         total, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
@@ -134,7 +135,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rep
         fit, "source string, size long, source_size long, target double, whole long, extra long")
     earlier = F.sum("n").over(Window.partitionBy("source", "size").orderBy("bucket")) - F.col("n")
     shares = buckets.select("source", "size", "bucket", earlier.alias("earlier")).alias("b").join(
-        stored(plan, "mix-plan").alias("p"), F.col("b.source").eqNullSafe(F.col("p.source")) & (F.col("b.size") == F.col("p.size"))).select(
+        stored(plan, "mix-plan", most_rows=n).alias("p"), F.col("b.source").eqNullSafe(F.col("p.source")) & (F.col("b.size") == F.col("p.size"))).select(
         "b.source", "b.size", "b.bucket", "b.earlier", "p.source_size", "p.target", "p.whole", "p.extra")
     number = F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("draw", "doc_id"))
     copies = F.col("whole") + (F.col("earlier") + F.col("number") <= F.col("extra")).cast("long")

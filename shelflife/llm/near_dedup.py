@@ -132,8 +132,8 @@ def set_links(members: list[dict], percent: int) -> Iterator[tuple[int, int]]:
     return _joined(neighbours, [m["node"] for m in members])
 
 
-def _links_in(groups: DataFrame, find) -> DataFrame:
-    """Links found by ``find`` among the ``members`` of each row."""
+def _links_in(groups: DataFrame, find, most_rows: int | None = None) -> DataFrame:
+    """Links (about ``most_rows`` at most) found by ``find`` among the ``members`` of each row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,18 +142,19 @@ def _links_in(groups: DataFrame, find) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     with small_batches(groups.sparkSession, 64):
-        return stored(groups.select("members").mapInArrow(run, "a long, b long"), "found-links", 64)
+        return stored(groups.select("members").mapInArrow(run, "a long, b long"), "found-links", 64, most_rows)
 
 
 def candidate_clusters(nodes: DataFrame, most_bits: int) -> DataFrame:
     """``node, component`` of all nodes that may have a link (``nodes`` has ``node, buckets, bitmap``)."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1"), "shared-buckets")
-    entries = stored(entries.join(shared, "bucket"), "bucket-entries")
+    n_entries = shared.agg(F.sum("n")).first()[0] or 0
+    entries = stored(entries.join(shared, "bucket"), "bucket-entries", most_rows=n_entries)
     small = entries.where(F.col("n") <= BLOCK_NODES).join(nodes.select("node", "bitmap"), "node").groupBy("bucket").agg(
         F.collect_list(F.struct("node", "bitmap")).alias("members"))
     large = entries.where(F.col("n") > BLOCK_NODES).select(F.col("first").alias("a"), F.col("node").alias("b"))
-    return connected_components(_links_in(small, lambda m: bucket_links(m, most_bits)).union(large))
+    return connected_components(_links_in(small, lambda m: bucket_links(m, most_bits), n_entries).union(large))
 
 
 def confirmed_components(docs: DataFrame, clusters: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -164,12 +165,12 @@ def confirmed_components(docs: DataFrame, clusters: DataFrame, sizes: DataFrame,
     of its blocks, so no link is lost, and the work beyond the first comparison follows the number
     of such outsiders.
     """
-    known = clusters.join(sizes, "node")
+    known, n = clusters.join(sizes, "node"), clusters.count()
     totals = known.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    dealt = stored(clusters.join(stored(totals, "cluster-blocks"), "component").select(
+    dealt = stored(clusters.join(stored(totals, "cluster-blocks", most_rows=n), "component").select(
         "node", F.col("component").alias("cluster"), "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "dealt-nodes")
+        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "dealt-nodes", most_rows=n)
 
     def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches, "text"):
@@ -182,24 +183,24 @@ def confirmed_components(docs: DataFrame, clusters: DataFrame, sizes: DataFrame,
         sets = stored(docs.select(F.col("doc_id").alias("node"), "text").join(dealt, "node").select(*kept, "text").mapInArrow(
             to_sets, "node long, cluster long, blocks long, block long, shingles binary"), "shingle-sets")
 
-    def compared(rows: DataFrame, *keys: str) -> DataFrame:
+    def compared(rows: DataFrame, *keys: str, most_rows: int | None = None) -> DataFrame:
         groups = rows.groupBy("cluster", *keys).agg(F.collect_list(F.struct("node", "shingles")).alias("members"))
-        return _links_in(groups, lambda m: set_links(m, percent))
+        return _links_in(groups, lambda m: set_links(m, percent), most_rows)
 
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     with_first = sets.withColumn("block", F.explode(F.when(F.col("block") == 0, every_block).otherwise(F.array("block"))))
-    links = compared(with_first, "block")
+    links = compared(with_first, "block", most_rows=2 * n)
 
     divided = dealt.where("blocks > 1")
     if not divided.isEmpty():
         placed = stored(divided.join(connected_components(links), "node", "left").select(
-            "node", "cluster", "blocks", F.coalesce("component", "node").alias("component")), "placed-nodes")
+            "node", "cluster", "blocks", F.coalesce("component", "node").alias("component")), "placed-nodes", most_rows=n)
         largest = placed.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster").agg(
             F.max_by("component", F.struct("n", "component")).alias("largest"))
-        outside = placed.join(stored(largest, "largest-components"), "cluster").where("component <> largest")
-        rounds = stored(outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("rounds")), "outsider-rounds")
+        outside = placed.join(stored(largest, "largest-components", most_rows=n), "cluster").where("component <> largest")
+        rounds = stored(outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("rounds")), "outsider-rounds", most_rows=n)
         outside = stored(outside.join(rounds, "cluster").select(
-            "node", F.pmod(F.xxhash64("node", F.lit(1)), "rounds").alias("round")), "outsiders")
+            "node", F.pmod(F.xxhash64("node", F.lit(1)), "rounds").alias("round")), "outsiders", most_rows=n)
         every_round = F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1)
         columns = ["node", "cluster", "block", "round", "shingles"]
         rows = sets.join(outside, "node").withColumn("block", F.explode(every_block)).select(*columns).union(
@@ -219,10 +220,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows.
     """
     rows = stored(sketched(docs, words, band_rows(percent)), "sketches")
+    n = rows.count()
     filled = rows.where("n_shingles > 0")
-    equal = stored(filled.groupBy("n_shingles", "print_a", "print_b").agg(F.min("doc_id").alias("node")), "equal-sets")
+    equal = stored(filled.groupBy("n_shingles", "print_a", "print_b").agg(F.min("doc_id").alias("node")), "equal-sets", most_rows=n)
     member = stored(filled.select("doc_id", "n_shingles", "print_a", "print_b").join(
-        equal, ["n_shingles", "print_a", "print_b"]).select("doc_id", "n_shingles", "node"), "set-members")
+        equal, ["n_shingles", "print_a", "print_b"]).select("doc_id", "n_shingles", "node"), "set-members", most_rows=n)
     sizes = equal.select("node", "n_shingles")
     nodes = filled.join(sizes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
     clusters = candidate_clusters(nodes, most_differing_bits(percent))

@@ -205,7 +205,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = stored(cut_documents(docs, tokenizer_file, window), "pieces")
-    shares = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths")
+    shares = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths", most_rows=pieces.count())
     counts = np.zeros(window + 1, np.int64)
     for row in shares.groupBy("length").agg(F.sum("n").alias("n")).collect():
         counts[row.length] = row.n

@@ -146,14 +146,16 @@ def peer_distances(vectors: DataFrame, noise: tuple[float, ...], min_peers: int,
     grouped aggregates over all rows, so a large source is summed in parts.
     """
     n = len(noise)
-    by_source = vectors.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    by_source = stored(vectors.groupBy("lang", "source").agg(F.count("*").alias("n")), "source-sizes", most_rows=vectors.count())
+    n_sources = by_source.count()
     small = F.col("n") < min_peers
     pools = by_source.where(small).groupBy("lang").agg(F.sum("n").alias("pooled"))
-    named = by_source.alias("s").join(pools.alias("p"), F.col("s.lang").eqNullSafe(F.col("p.lang")), "left").select(
+    named = stored(by_source.alias("s").join(pools.alias("p"), F.col("s.lang").eqNullSafe(F.col("p.lang")), "left").select(
         F.col("s.lang").alias("lang"), F.col("s.source").alias("source"),
         F.when(~small, F.to_json(F.struct("s.lang", "s.source"), {"ignoreNullFields": "false"}))
         .when(F.col("pooled") >= min_peers, F.to_json(F.struct("s.lang"), {"ignoreNullFields": "false"}))
-        .otherwise("").alias("peers"))
+        .otherwise("").alias("peers")), "peer-names", most_rows=n_sources)
+    n_peers = named.count()
     rows = stored(vectors.alias("v").join(
         named.alias("g"), F.col("v.lang").eqNullSafe(F.col("g.lang")) & F.col("v.source").eqNullSafe(F.col("g.source")))
         .select("v.*", "g.peers"), "peer-vectors")
@@ -171,10 +173,10 @@ def peer_distances(vectors: DataFrame, noise: tuple[float, ...], min_peers: int,
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(noise[i])) for i in range(n)]
     model = stored(quartiles.select(
         "peers", F.array(*(F.col(f"q{i}")[1] for i in range(n))).alias("center"),
-        F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i in range(n) for j in range(n))).alias("whiten")), "peer-model")
+        F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i in range(n) for j in range(n))).alias("whiten")), "peer-model", most_rows=n_peers)
     for _ in range(steps):
         measured = rows.join(model, "peers").select("peers", "x", _squared_distance(n).alias("d"))
-        limits = stored(measured.groupBy("peers").agg(F.percentile_approx("d", CENTRAL_SHARE, 1000).alias("limit")), "peer-limits")
+        limits = stored(measured.groupBy("peers").agg(F.percentile_approx("d", CENTRAL_SHARE, 1000).alias("limit")), "peer-limits", most_rows=n_peers)
         central = measured.join(limits, "peers").where("d <= limit")
         sums = central.groupBy("peers").agg(
             *(F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(n)),
@@ -182,7 +184,7 @@ def peer_distances(vectors: DataFrame, noise: tuple[float, ...], min_peers: int,
         model = stored(sums.select(
             "peers", F.array(*(F.col(f"m{i}") for i in range(n))).alias("center"),
             whitening(F.array(*(F.col(f"c{max(i, j)}_{min(i, j)}") for i in range(n) for j in range(n)))).alias("whiten")),
-            "peer-model")
+            "peer-model", most_rows=n_peers)
     return rows.join(model, "peers").select(*vectors.columns, F.sqrt(_squared_distance(n)).alias("distance"))
 
 

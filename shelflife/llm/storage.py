@@ -12,6 +12,8 @@ from shelflife.session import run_dir
 
 BATCH_ROWS = 1000
 CHUNK_BYTES = 2_000_000
+#: A table of up to so many short rows is written as one file.
+SMALL_ROWS = 300_000
 
 
 @contextmanager
@@ -26,14 +28,20 @@ def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]
         spark.conf.set(key, before)
 
 
-def stored(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS, most_rows: int | None = None) -> DataFrame:
     """Write ``df`` to a new shared folder and return it read back.
 
     This cuts the lineage: later steps survive lost executors without
     recomputing the earlier ones, and see the same rows at every read.
+
+    ``most_rows`` says about how many rows there are at most, where that is known. Grouped and joined
+    rows lie in as many partitions as a shuffle has, each of which would become a file however few
+    rows it holds; up to `SMALL_ROWS` they are gathered into one.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
+    if most_rows is not None and most_rows <= SMALL_ROWS:
+        df = df.repartition(1)
     with small_batches(spark, batch_rows):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

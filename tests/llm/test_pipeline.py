@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelflife.session import shared_dir
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -38,3 +41,27 @@ def test_documents_without_an_id_go_first(spark):
     docs = documents(spark, [sentence(k, 70) for k in range(5)])
     nameless = docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("long"))
     assert sorted(r.doc_id for r in corpus_pipeline.keep_good_texts(spark, docs.union(nameless), "").collect()) == [*range(5)]
+
+
+def test_small_tables_between_steps_are_single_files(spark):
+    """However many partitions a shuffle has: each file costs time, and on a local file system some new processes."""
+    texts = [sentence(k, 70) for k in range(60)]
+    texts += [f"{sentence(k, 70)} {sentence(100, 40)}" for k in range(20)] + [f"{t} more" for t in texts[20:40]]
+    docs = documents(spark, texts, [f"site{k % 9}" for k in range(len(texts))])
+    held = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in held}
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "shelflife"
+    earlier = {*folder.glob("*/*")}
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        for stage in (corpus_pipeline.keep_good_texts, corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_similar):
+            stage(spark, docs, "")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = {}
+    for run in {*folder.glob("*/*")} - earlier:
+        files[run.parent.name] = max(files.get(run.parent.name, 0), len([*run.glob("part-*")]))
+    small = ("peer-model", "peer-limits", "whole-copies", "run-names", "pair-order", "prefix-intervals", "equal-sets", "set-members", "links", "components")
+    assert {name: files[name] for name in small} == dict.fromkeys(small, 1)
