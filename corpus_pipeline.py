@@ -27,10 +27,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of line runs, and documents of which too little is left to pass the limits of the quality rules."""
-    cleaned = remove_repeated_lines(docs)
-    changed = F.col("removed_lines") > 0
-    return cleaned.where(~changed | ~fails_limits(F.when(changed, F.col("text")))).withColumn(
-        "n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return remove_repeated_lines(docs, spoilt=fails_limits).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

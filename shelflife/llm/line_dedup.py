@@ -12,7 +12,7 @@ cover the longest run that is needed to reach the word limit; longer repeats are
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -249,7 +249,8 @@ def without_runs(texts: list[bytes], runs: list[list[dict]]) -> Iterator[tuple[b
         yield _without_pieces(text, (starts[first:last] - offset).tolist(), (np.cumsum(change)[:-1] > 0).tolist())
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS,
+                          spoilt: Callable[[list[bytes]], np.ndarray] | None = None) -> DataFrame:
     """Delete later copies of repeated passages from the texts of ``docs`` (``doc_id, text`` and any others).
 
     A run of whole sentences or lines with ``min_words`` words or more is kept where it first stands, by
@@ -259,6 +260,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     Sentences are compared exactly, lines without words are passed over, null texts stay null and a text
     of which all was copied becomes empty. Equal rows count as one place and do not displace each other;
     different texts with the same ``doc_id`` do.
+
+    ``spoilt`` says which of the texts that lost words are to be dropped. It sees them where they are cut: a
+    second step in Python would keep another process with its own buffers busy for every task.
     """
     names = [c for c in docs.columns if c != "removed_lines"]
     joined = docs.select(*names).join(copied_runs(docs, min_words).withColumnRenamed("runs", "removed_lines"), "doc_id", "left").select(
@@ -273,7 +277,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
             for i, (text, n) in zip(changed, without_runs([old[i] for i in changed], [runs[i] for i in changed]), strict=True):
                 texts[i], counts[i] = text.decode(), n
             columns = {c: part.column(c) for c in names} | {"text": pa.array(texts, pa.string()), "removed_lines": pa.array(counts, pa.int64())}
-            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
+            cleaned = pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
+            shorter = [i for i in changed if counts[i]]
+            if spoilt and shorter:
+                kept = np.ones(len(texts), bool)
+                kept[shorter] = ~spoilt([texts[i].encode() for i in shorter])
+                cleaned = cleaned.filter(pa.array(kept))
+            yield cleaned
 
     with small_batches(docs.sparkSession):
         return joined.mapInArrow(clean, schema)

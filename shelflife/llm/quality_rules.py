@@ -82,21 +82,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             count, "doc_id bigint, lang string, source string, " + ", ".join(f"{c} bigint" for c in COUNTS))
 
 
-def _fails_limits(n_words: Column, n_repeat_words: Column, min_words: int, max_repeat_percent: int) -> Column:
+def _fails_limits(n_words: Column | np.ndarray, n_repeat_words: Column | np.ndarray, min_words: int, max_repeat_percent: int) -> Column | np.ndarray:
     return (n_words < min_words) | (100 * n_repeat_words > max_repeat_percent * n_words)
 
 
-def fails_limits(text: Column, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> Column:
-    """Whether a text by itself fails the limits of `judge_documents`; null counts as empty."""
-
-    @F.pandas_udf("n_words long, n_repeat_words long")
-    def counts(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        found = [text_counts(part) for _, part in text_chunks([batch], "text")]
-        return pd.DataFrame({c: np.concatenate([np.zeros(0, np.int64), *(f[c] for f in found)]) for c in ("n_words", "n_repeat_words")})
-
-    found = counts(text)
-    return _fails_limits(found["n_words"], found["n_repeat_words"], min_words, max_repeat_percent)
+def fails_limits(texts: list[bytes], min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> np.ndarray:
+    """Which texts by themselves fail the limits of `judge_documents`."""
+    counts = text_counts(texts)
+    return _fails_limits(counts["n_words"], counts["n_repeat_words"], min_words, max_repeat_percent)
 
 
 def vector() -> list[Column]:

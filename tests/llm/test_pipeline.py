@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -24,6 +25,17 @@ def test_stages_keep_columns_and_clean_texts(spark):
     assert {r.doc_id for r in docs.collect()}.isdisjoint({20, 21, 22, 23, 24, 25, 26})
 
 
+def test_line_removal_needs_one_python_process_a_task(spark, capsys):
+    """Each further Python step in a task is one more process that holds texts at the same time."""
+    shared = sentence(100, 40)
+    docs = documents(spark, [f"{sentence(1, 70)} {shared}", f"{shared} {sentence(2, 5)}", f"{shared} {sentence(3, 70)}", "short"])
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    capsys.readouterr()
+    left.explain()
+    assert re.findall(r"\b(?:\w+EvalPython|MapIn\w+)\b", capsys.readouterr().out) == ["MapInArrow"]
+    assert {r.doc_id: r.text for r in left.collect()} == {0: f"{sentence(1, 70)} {shared}", 2: sentence(3, 70), 3: "short"}
+
+
 def test_pipeline_packs_a_table(spark, tmp_path):
     documents(spark, [sentence(k, 60 + k) for k in range(30)]).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
